@@ -102,3 +102,47 @@ def export_replay_sliding_stats_query(
     spark: SparkSession, tables_dir: str, department: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     return replay_sliding_stats(feed_export(_scan(spark, tables_dir), department, seed))
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, stating what each query returns.
+
+_EXPORT_CELLS_SQL = r"""
+cleaned AS (
+    SELECT file_name, line_no,
+           CASE WHEN line_no = 1 THEN regexp_replace(regexp_replace(line, '\r$', ''), '^\x{FEFF}', '')
+                ELSE regexp_replace(line, '\r$', '') END AS text
+    FROM export_lines
+),
+split AS (
+    SELECT file_name, line_no, text,
+           list_transform(regexp_extract_all(text, '(?:^|;)("[^"]*"|[^;"]*)', 1),
+               lambda c: CASE WHEN c LIKE '"%"' AND length(c) >= 2 THEN replace(c[2:-2], '""', '"') ELSE c END) AS cells
+    FROM cleaned
+),
+headers AS (
+    SELECT file_name, len(cells) AS n_header,
+           list_position(cells, 'station') AS p_station, list_position(cells, 'date (UTC)') AS p_time,
+           list_position(cells, 'department (name)') AS p_dep, list_position(cells, 'Température') AS p_temp
+    FROM split WHERE line_no = 1
+),
+accepted AS (
+    SELECT s.file_name, s.line_no,
+           TRY_CAST(s.cells[h.p_station] AS BIGINT) AS station_id,
+           timezone('UTC', TRY_CAST(s.cells[h.p_time] AS TIMESTAMPTZ)) AS obs_time,
+           nullif(s.cells[h.p_dep], '') AS dep,
+           nullif(s.cells[h.p_temp], '') AS temp_text,
+           CASE WHEN regexp_full_match(s.cells[h.p_temp],
+                    '\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?(?i:inf(inity)?)|[+-]?NaN|(?i:nan))\s*')
+                THEN TRY_CAST(trim(s.cells[h.p_temp]) AS DOUBLE) END AS temp
+    FROM split s JOIN headers h USING (file_name)
+    WHERE s.line_no > 1 AND s.text <> '' AND h.p_dep IS NOT NULL AND h.p_dep > 0
+      AND h.p_temp IS NOT NULL AND h.p_temp > 0 AND len(s.cells) = h.n_header
+)"""
+
+DELIMITED_SCAN_SQL = f"WITH {_EXPORT_CELLS_SQL} SELECT * FROM accepted"
+
+EXPORT_DEPARTMENT_STATS_SQL = f"""
+WITH {_EXPORT_CELLS_SQL}
+SELECT dep, count(temp) AS n_readings, min(temp) AS temp_min, max(temp) AS temp_max, avg(temp) AS temp_avg
+FROM accepted WHERE dep IS NOT NULL GROUP BY dep
+"""

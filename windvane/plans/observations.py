@@ -176,3 +176,47 @@ def distinct_keys_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_clean_keys_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_clean_keys(_observations(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, stating what each query returns.
+
+OBSERVATION_SLIDING_STATS_SQL = """
+SELECT make_timestamp((epoch_us(obs_time) // 7200000000 - k) * 7200000000) AS window_start,
+       make_timestamp((epoch_us(obs_time) // 7200000000 - k + 5) * 7200000000) AS window_end,
+       department_name AS dep,
+       min(temperature) AS temp_min, max(temperature) AS temp_max, avg(temperature) AS temp_avg
+FROM observations, range(5) AS r(k)
+WHERE department_name IS NOT NULL
+GROUP BY ALL
+"""
+
+# Three separate per-department aggregates joined on the department.
+OBSERVATION_DEPARTMENT_STATS_SQL = """
+WITH named AS (SELECT department_name AS dep, temperature FROM observations WHERE department_name IS NOT NULL),
+lows AS (SELECT dep, count(temperature) AS n_readings, min(temperature) AS temp_min FROM named GROUP BY dep),
+highs AS (SELECT dep, max(temperature) AS temp_max FROM named GROUP BY dep),
+means AS (SELECT dep, avg(temperature) AS temp_avg FROM named GROUP BY dep)
+SELECT dep, n_readings, temp_min, temp_max, temp_avg
+FROM lows JOIN highs USING (dep) JOIN means USING (dep)
+"""
+
+DISTINCT_KEYS_SQL = "SELECT DISTINCT department_name AS dep FROM observations"
+
+STRIP_KEY_SPACES_SQL = """
+SELECT DISTINCT department_name AS raw_name, replace(replace(department_name, ' ', ''), '''', '') AS clean_name
+FROM observations WHERE department_name IS NOT NULL
+"""
+
+ASCII_KEYS_SQL = r"""
+SELECT DISTINCT department_name AS raw_name, regexp_replace(department_name, '[^\x00-\x7F]', '', 'g') AS clean_name
+FROM observations WHERE department_name IS NOT NULL
+"""
+
+# White space: the Unicode White_Space characters plus U+001C to U+001F.
+TRIM_KEYS_SQL = r"""
+SELECT DISTINCT department_name AS raw_name,
+       regexp_replace(department_name,
+           '^[\t\n\x0b\f\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$',
+           '', 'g') AS clean_name
+FROM observations WHERE department_name IS NOT NULL
+"""

@@ -65,3 +65,31 @@ def batch_word_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_count_preview_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return preview(batch_word_counts(_lines(spark, tables_dir)))
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, stating what each query returns.
+
+_WORDS_SQL = """
+words AS (
+    SELECT received_at,
+           CASE WHEN value = '' THEN ['']
+                WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+                ELSE string_split(rtrim(value, ' '), ' ') END AS words
+    FROM socket_lines
+),
+occurrences AS (
+    SELECT timezone('UTC', received_at) AS received_at,
+           (generate_subscripts(words, 1) - 1)::INTEGER AS pos,
+           unnest(words) AS word
+    FROM words
+)"""
+
+SPLIT_WORDS_SQL = f"WITH {_WORDS_SQL} SELECT received_at, pos, word FROM occurrences"
+
+WORD_TOTALS_SQL = f"WITH {_WORDS_SQL} SELECT word, count(*) AS n FROM occurrences GROUP BY word"
+
+BATCH_WORD_COUNTS_SQL = f"""
+WITH {_WORDS_SQL}
+SELECT date_trunc('second', received_at) AS batch_start, word, count(*) AS n
+FROM occurrences GROUP BY ALL
+"""
