@@ -19,6 +19,10 @@ NUMBER_TEXT = (
     r"|[+-]?+(?i:inf(?:inity)?+)|[+-]?+NaN|(?i:nan))\s*+$"
 )
 
+# A double has at most 17 significant digits; below 1 (down to 1e-4) they start up to four places
+# after the point, so 21 decimals always suffice in the plain range.
+MAX_SCALE = 21
+
 STATUS_OK = "ok"
 STATUS_MALFORMED = "malformed"
 
@@ -81,7 +85,7 @@ def shortest_decimal(x: Column) -> Column:
     ``Infinity``), which also reads back exactly. NULL and NaN give NULL.
     """
     plain_range = (F.abs(x) >= F.lit(1e-4)) & (F.abs(x) < F.lit(1e16))
-    scale = F.coalesce(*[F.when(F.round(x, k) == x, F.lit(str(k))) for k in range(1, 18)])
+    scale = F.coalesce(*[F.when(F.round(x, k) == x, F.lit(str(k))) for k in range(1, MAX_SCALE + 1)])
     plain = F.call_function("format_string", F.concat(F.lit("%."), scale, F.lit("f")), x)
     return (
         F.when(x.isNull() | F.isnan(x), F.lit(None).cast("string"))
