@@ -55,15 +55,18 @@ def clean_line(line: Column, line_no: Column) -> Column:
 
 
 def split_cells(text: Column) -> Column:
-    """Cells of a ``;``-separated line; quoted cells lose their quotes (``""`` inside is one quote)."""
-    raw = F.split(text, _CELL_SEPARATOR, -1)
-    return F.transform(
-        raw,
+    """Cells of a ``;``-separated line; quoted cells lose their quotes (``""`` inside is one quote).
+
+    Lines without a double quote, nearly all of them, take a plain split.
+    """
+    quoted = F.transform(
+        F.split(text, _CELL_SEPARATOR, -1),
         lambda cell: F.when(
             cell.rlike('^"(?s:.*)"$'),
             F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(cell),
     )
+    return F.when(text.contains('"'), quoted).otherwise(F.split(text, ";", -1))
 
 
 def _position(header: Column, name: str) -> Column:
