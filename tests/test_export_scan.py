@@ -60,3 +60,16 @@ def test_exact_department_filter_and_messages(spark):
     assert sorted(r.line_no for r in lines.collect()) == [2, 3, 8, 9]
     values = {r.line_no: r.value for r in feed_messages(lines).collect()}
     assert values[2] == '"Rhône,282.65"' and values[3] == '"Rhône,nan"' and values[8] == '"Rhône,nan"'
+
+
+def test_scan_of_files_on_disk(spark, tmp_path):
+    from windvane.sources.delimited import export_file_lines
+
+    for name, lines in FILES.items():
+        (tmp_path / name).write_bytes(("\n".join(lines) + "\n").encode("utf-8"))
+    from_files = export_file_lines(spark, str(tmp_path))
+    got = sorted((r.file_name, r.line_no, r.line) for r in from_files.collect())
+    want = sorted((name, i + 1, line) for name, lines in FILES.items() for i, line in enumerate(lines))
+    assert got == want
+    accepted = scan_export(from_files).accepted
+    assert accepted.count() == scan_export(_lines(spark)).accepted.count()

@@ -16,6 +16,7 @@ from windvane.functions import decode_payload, json_string_literal
 from windvane.operators.ordering import with_global_index
 from windvane.operators.sampling import pick_one, rows_of_key
 from windvane.operators.stats import keyed_stats, sliding_stats
+from windvane.sinks.kafka import publish_messages
 from windvane.sources.delimited import ExportScan, scan_export
 from windvane.sources.tables import EXPORT_LINES, read_table
 
@@ -50,6 +51,12 @@ def feed_export(scan: ExportScan, department: str | DataFrame | None = None, see
     return feed_messages(department_lines(scan.accepted, key))
 
 
+def publish_feed(messages: DataFrame, brokers: str, topic: str = DEFAULT_TOPIC) -> None:
+    """Send the feed's values as keyless records to ``topic``, in file and line order per task."""
+    ordered = messages.repartitionByRange("file_name", "line_no")
+    publish_messages(ordered, brokers, topic, order=["file_name", "line_no"])
+
+
 def department_stats(accepted: DataFrame) -> DataFrame:
     """``dep, n_readings, temp_min, temp_max, temp_avg`` per department straight from the export."""
     rows = accepted.where(F.col("dep").isNotNull())

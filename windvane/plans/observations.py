@@ -22,6 +22,7 @@ from windvane.functions import (
 )
 from windvane.operators.sampling import pick_one, rows_of_key
 from windvane.operators.stats import finished_stats, keyed_partials, merged_partials, sliding_stats
+from windvane.sinks.kafka import publish_messages
 from windvane.sources.tables import OBSERVATIONS, read_table
 
 
@@ -119,6 +120,11 @@ def feed_export(observations: DataFrame, department: str | None = None, seed: in
     return encode_readings(rows_of_key(observations, "department_name", key))
 
 
+def publish_feed(messages: DataFrame, brokers: str, topic: str = "meteo") -> None:
+    """Send the encoded values as keyless records to ``topic``."""
+    publish_messages(messages, brokers, topic)
+
+
 # Queries over a tables folder.
 
 

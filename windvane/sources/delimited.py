@@ -128,3 +128,17 @@ def scan_export(lines: DataFrame) -> ExportScan:
         F.when(temp_text.rlike(NUMBER_TEXT), temp_text.try_cast("double")).alias("temp"),
     )
     return ExportScan(accepted=accepted, rejected_files=rejected_files, bad_lines=bad_lines)
+
+
+def export_file_lines(spark, path: str) -> DataFrame:
+    """``file_name, line_no, line`` from ``;``-separated export files on disk (a folder or a glob).
+
+    Each file is read whole (export files hold a few thousand lines) and split at newlines; line
+    numbers start at 1, and the empty piece after a final newline is not a line.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("_text")
+    )
+    body = F.regexp_replace(F.col("_text"), "\n\\z", "")
+    lines = files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"))
+    return lines.select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")

@@ -12,10 +12,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from windvane.plans.export import DEFAULT_TOPIC, department_lines, feed_messages
+from windvane.sinks.kafka import publish_messages
 from windvane.sources.delimited import scan_export
 
 Publisher = Callable[[DataFrame, int], None]
@@ -26,14 +26,7 @@ def kafka_publisher(brokers: str, topic: str = DEFAULT_TOPIC) -> Publisher:
     within each task."""
 
     def publish(messages: DataFrame, batch_id: int) -> None:
-        (
-            messages.sortWithinPartitions("file_name", "line_no")
-            .select(F.col("value").cast("binary").alias("value"))
-            .write.format("kafka")
-            .option("kafka.bootstrap.servers", brokers)
-            .option("topic", topic)
-            .save()
-        )
+        publish_messages(messages, brokers, topic, order=["file_name", "line_no"])
 
     return publish
 
