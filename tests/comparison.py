@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with a DuckDB reference query as multisets of rows."""
+"""Helpers that compare a Spark result with a DuckDB query result as multisets of rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute force over the collected input."""
+"""Queries without equivalent SQL, checked against brute force over the collected input."""
 
 import datetime as dt
 import json

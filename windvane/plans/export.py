@@ -111,7 +111,7 @@ def export_replay_sliding_stats_query(
     return replay_sliding_stats(feed_export(_scan(spark, tables_dir), department, seed))
 
 
-# Reference SQL (DuckDB dialect) over the stored tables, stating what each query returns.
+# Equivalent SQL (DuckDB dialect) over the stored tables, stating what each query returns.
 
 _EXPORT_CELLS_SQL = r"""
 cleaned AS (

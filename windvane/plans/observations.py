@@ -184,7 +184,7 @@ def distinct_clean_keys_query(spark: SparkSession, tables_dir: str) -> DataFrame
     return distinct_clean_keys(_observations(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect) over the stored tables, stating what each query returns.
+# Equivalent SQL (DuckDB dialect) over the stored tables, stating what each query returns.
 
 OBSERVATION_SLIDING_STATS_SQL = """
 SELECT make_timestamp((epoch_us(obs_time) // 7200000000 - k) * 7200000000) AS window_start,

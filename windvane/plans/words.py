@@ -67,7 +67,7 @@ def word_count_preview_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return preview(batch_word_counts(_lines(spark, tables_dir)))
 
 
-# Reference SQL (DuckDB dialect) over the stored tables, stating what each query returns.
+# Equivalent SQL (DuckDB dialect) over the stored tables, stating what each query returns.
 
 _WORDS_SQL = """
 words AS (
