@@ -21,9 +21,10 @@ from windvane.functions import (
     trim_white_space,
 )
 from windvane.operators.sampling import pick_one, rows_of_key
+from windvane.plans.messages import NUMBER_TEXT_SQL
 from windvane.operators.stats import finished_stats, keyed_partials, merged_partials, sliding_stats
 from windvane.sinks.kafka import publish_messages
-from windvane.sources.tables import OBSERVATIONS, read_table
+from windvane.sources.tables import OBSERVATIONS, ROW_IDENTITY, read_table, with_row_identity
 
 
 def encode_readings(observations: DataFrame) -> DataFrame:
@@ -111,12 +112,18 @@ def distinct_clean_keys(observations: DataFrame) -> DataFrame:
     return distinct_keys(observations).select(clean_key(F.col("dep")).alias("dep")).distinct()
 
 
-def feed_export(observations: DataFrame, department: str | None = None, seed: int = 42) -> DataFrame:
+def feed_export(
+    observations: DataFrame, department: str | None = None, seed: int = 42, identity: list[str] | None = None
+) -> DataFrame:
     """The feeder over the table: rows of one department, encoded as message payloads.
 
-    Without ``department`` the department of one row drawn at random (``seed``) is used.
+    Without ``department`` the department of one row drawn at random (``seed``) is used; with
+    ``identity`` (columns telling rows apart) the draw depends only on the seed and the data.
     """
-    key = department if department is not None else pick_one(observations, "department_name", seed)
+    if department is not None:
+        key = department
+    else:
+        key = pick_one(observations, "department_name", seed, identity=identity)
     return encode_readings(rows_of_key(observations, "department_name", key))
 
 
@@ -152,8 +159,11 @@ def cleaned_department_stats_query(spark: SparkSession, tables_dir: str) -> Data
     return cleaned_department_stats(_observations(spark, tables_dir))
 
 
-def observation_feed_export_query(spark: SparkSession, tables_dir: str, department: str | None = None, seed: int = 42) -> DataFrame:
-    return feed_export(_observations(spark, tables_dir), department, seed)
+def observation_feed_export_query(
+    spark: SparkSession, tables_dir: str, department: str | None = None, seed: int = 42
+) -> DataFrame:
+    table = with_row_identity(_observations(spark, tables_dir))
+    return feed_export(table, department, seed, identity=ROW_IDENTITY)
 
 
 def trim_keys_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,3 +236,44 @@ SELECT DISTINCT department_name AS raw_name,
            '', 'g') AS clean_name
 FROM observations WHERE department_name IS NOT NULL
 """
+
+# The feeder's payload text, quoted as a JSON string literal with lower-case hex escapes.
+_PAYLOAD_SQL = r"""
+texts AS (
+    SELECT station_id, timezone('UTC', obs_time) AS obs_time, department_name, temperature,
+           coalesce(department_name, 'nan') || ',' ||
+           CASE WHEN temperature IS NULL OR isnan(temperature) THEN 'nan' ELSE temperature::VARCHAR END AS text
+    FROM observations
+),
+encoded AS (
+    SELECT *, replace(replace(replace(replace(replace(replace(replace(replace(replace(to_json(text),
+               '\u000B', '\u000b'), '\u000E', '\u000e'), '\u000F', '\u000f'), '\u001A', '\u001a'),
+               '\u001B', '\u001b'), '\u001C', '\u001c'), '\u001D', '\u001d'), '\u001E', '\u001e'),
+               '\u001F', '\u001f') AS payload
+    FROM texts
+)"""
+
+ENCODE_READINGS_SQL = f"WITH {_PAYLOAD_SQL} SELECT station_id, obs_time, encode(payload) AS value FROM encoded"
+
+# Rows whose payload does not decode back to their name and reading (NULL and NaN read as 0).
+ENCODE_DECODE_ROUNDTRIP_SQL = f"""
+WITH {_PAYLOAD_SQL},
+fields AS (
+    SELECT *, replace(string_split(payload, ',')[1], '"', '') AS key_field,
+              replace(string_split(payload, ',')[2], '"', '') AS number_field
+    FROM encoded
+),
+parsed AS (
+    SELECT *, CASE WHEN regexp_full_match(replace(number_field, 'nan', '0'), '{NUMBER_TEXT_SQL}')
+                   THEN TRY_CAST(trim(replace(number_field, 'nan', '0')) AS DOUBLE) END AS number
+    FROM fields
+)
+SELECT station_id, obs_time, department_name, temperature,
+       CASE WHEN number IS NOT NULL THEN key_field END AS dep, number AS temp,
+       CASE WHEN number IS NOT NULL THEN 'ok' ELSE 'malformed' END AS status
+FROM parsed
+WHERE NOT coalesce(number IS NOT NULL
+                   AND key_field = coalesce(department_name, 'nan')
+                   AND number = CASE WHEN temperature IS NULL OR isnan(temperature) THEN 0.0 ELSE temperature END,
+                   false)
+"""
