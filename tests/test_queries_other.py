@@ -189,3 +189,13 @@ def test_scan_sets_aside_bad_input(spark, sf001):
     assert scan.accepted.count() > 0
     assert all(r.reason.startswith("header lacks") for r in scan.rejected_files.collect())
     assert all(r.n_cells != r.n_header_cells for r in scan.bad_lines.collect())
+
+
+def test_clean_and_distinct_clean_keys_match_python(spark, sf001):
+    names = [r.department_name for r in read_table(spark, sf001, "observations").select("department_name").collect()]
+    raw = {n for n in names if n is not None}
+    got = {r.raw_name: r.clean_name for r in observations.clean_keys_query(spark, sf001).collect()}
+    assert got == {n: python_clean(n) for n in raw}
+    distinct = [r.dep for r in observations.distinct_clean_keys_query(spark, sf001).collect()]
+    want = {python_clean(n) for n in raw} | ({None} if None in names else set())
+    assert sorted(distinct, key=repr) == sorted(want, key=repr)
