@@ -104,3 +104,17 @@ def test_stream_feed_export_equals_batch(spark):
     got = sorted(tuple(r) for r in spark.read.parquet(f"{outbox}/batch-*").collect())
     want = sorted(tuple(r) for r in feed_messages(department_lines(scan_export(lines).accepted, "A")).collect())
     assert got == want and len(got) == 3
+
+
+def test_arrival_time_windows_hold_each_reading_five_times(spark):
+    folder = tempfile.mkdtemp()
+    source = f"{folder}/in"
+    spark.createDataFrame([_message(0, 0, '"A,1.0"'), _message(1, 0, '"A,3.0"')], MESSAGE_SCHEMA).write.parquet(source)
+    stats = sliding_stats_stream(file_stream(spark, source, MESSAGE_SCHEMA), ["meteo"], allowance="0 seconds", arrival_time=True)
+    query = (
+        stats.writeStream.outputMode("update").format("memory").queryName("arrival_windows")
+        .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
+    )
+    _run(query)
+    rows = spark.table("arrival_windows").collect()
+    assert len(rows) == 5 and all(r.temp_avg == 2.0 and r.dep == "A" for r in rows)
