@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from windvane.functions import split_words
 from windvane.plans.words import batch_word_counts, preview, word_totals
 
+# Made-up lines covering the split rule.
 SPLITS = [
     ("a b a", ["a", "b", "a"]),
     ("a  b", ["a", "", "b"]),
