@@ -118,3 +118,20 @@ def test_arrival_time_windows_hold_each_reading_five_times(spark):
     _run(query)
     rows = spark.table("arrival_windows").collect()
     assert len(rows) == 5 and all(r.temp_avg == 2.0 and r.dep == "A" for r in rows)
+
+
+def test_copies_count_once_unless_deduplication_is_off(spark):
+    folder = tempfile.mkdtemp()
+    source = f"{folder}/in"
+    rows = [_message(0, 0, '"A,1.0"'), _message(0, 0, '"A,1.0"'), _message(1, 1, '"A,4.0"')]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(source)
+    for dedup, mean in ((True, 2.5), (False, 2.0)):
+        stats = sliding_stats_stream(file_stream(spark, source, MESSAGE_SCHEMA), ["meteo"], deduplicate=dedup)
+        name = f"dedup_{dedup}".lower()
+        query = (
+            stats.writeStream.outputMode("update").format("memory").queryName(name)
+            .option("checkpointLocation", f"{folder}/checkpoint-{name}").trigger(availableNow=True).start()
+        )
+        _run(query)
+        window = spark.table(name).where("second(window_end) = 2").first()
+        assert window.temp_avg == mean

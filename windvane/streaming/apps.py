@@ -32,6 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     stats.add_argument("--quarantine")
     stats.add_argument("--allowance", default="1 hour")
     stats.add_argument("--on-error", choices=["quarantine", "fail"], default="quarantine")
+    stats.add_argument("--no-dedup", action="store_true", help="skip deduplication by record position")
     words = jobs.add_parser("words", help="word counts per 1-second batch")
     words.add_argument("host")
     words.add_argument("port", type=int)
@@ -45,7 +46,9 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"windvane-{args.job}").getOrCreate()
     if args.job == "stats":
         messages = kafka_messages(spark, args.brokers, args.topics, args.group_id)
-        stats = sliding_stats_stream(messages, args.topics, args.allowance, on_error=args.on_error)
+        stats = sliding_stats_stream(
+            messages, args.topics, args.allowance, on_error=args.on_error, deduplicate=not args.no_dedup
+        )
         query = start_sliding_stats(stats, args.output, f"{args.checkpoint}/stats")
         if args.quarantine and args.on_error == "quarantine":
             start_quarantine(messages, args.topics, args.quarantine, f"{args.checkpoint}/quarantine")
