@@ -16,6 +16,8 @@ MESSAGE_SCHEMA = (
     "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
     "timestamp TIMESTAMP, timestampType INT"
 )
+# A record's position in the log: copies of one record share it.
+RECORD_KEY = ("topic", "partition", "offset")
 LINE_SCHEMA = "received_at TIMESTAMP, value STRING"
 EXPORT_LINE_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
 

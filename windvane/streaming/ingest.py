@@ -19,9 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from windvane.functions.messages import STATUS_MALFORMED, STATUS_OK, decode_payload
+from windvane.sources.streams import RECORD_KEY as MESSAGE_RECORD_KEY
 from windvane.sources.streams import topic_list
 
-RECORD_KEY = ["topic", "partition", "offset"]
+RECORD_KEY = list(MESSAGE_RECORD_KEY)
 READING_COLUMNS = ["topic", "partition", "offset", "ts", "dep", "temp"]
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "ts", "raw_value"]
 
