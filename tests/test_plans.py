@@ -1,6 +1,7 @@
 """Physical plans: shuffles, pushdown and the absence of Python in the hot path."""
 
 from windvane.plans import messages, observations, words
+from windvane.sources.tables import read_table
 
 
 def _plan(df):
@@ -12,14 +13,27 @@ def _final_plan(df):
     return _plan(df)
 
 
-def test_sliding_stats_has_one_full_shuffle_and_one_small_one(spark, sf001):
+def _below_exchanges(plan):
+    lines = plan.splitlines()
+    return [lines[i + 1].strip() for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+
+
+def test_sliding_stats_aggregates_before_every_exchange(spark, sf001):
     plan = _plan(messages.sliding_stats_query(spark, sf001))
-    assert plan.count("Exchange") == 2
-    assert "REPARTITION_BY_COL" in plan
-    assert "Join" not in plan and "Python" not in plan
+    below = _below_exchanges(plan)
+    assert len(below) == 3 and all(step.startswith("+- HashAggregate") for step in below)
+    assert "SortAggregate" not in plan and "Join" not in plan and "Python" not in plan
     assert "Expand" in plan
 
 
+def test_deduplication_stays_hash_based(spark, sf001):
+    table = read_table(spark, sf001, "meteo_messages")
+    for df in (messages.decode_messages(table), messages.department_stats(table), messages.feed_quality_counts(table)):
+        plan = _plan(df)
+        assert "HashAggregate" in plan
+        assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
+
+
 def test_filters_and_columns_reach_the_scan(spark, sf001):
     plan = _plan(messages.sliding_stats_query(spark, sf001))
     assert "EqualTo(topic,meteo)" in plan.split("PushedFilters:")[1].split("]")[0]

@@ -32,7 +32,7 @@ def decoded_records(messages: DataFrame, topics: str | Iterable[str]) -> DataFra
     records = messages.where(F.col("topic").isin(topic_list(topics))).select(
         *RECORD_KEY, F.col("timestamp").alias("ts"), "value", F.col("value").alias("raw_value")
     )
-    return decode_payload(records, "value").dropDuplicates(RECORD_KEY)
+    return decode_payload(records, "value").distinct()
 
 
 def _stored(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:

@@ -50,7 +50,7 @@ def late_readings(
     Columns: ``topic, partition, offset, ts, dep, temp, watermark, last_window_end``.
     """
     allowance_us, length_us, slide_us = duration_micros(allowance), duration_micros(length), duration_micros(slide)
-    rows = readings(messages, topics).dropDuplicates(list(RECORD_KEY))
+    rows = readings(messages, topics).distinct()
     rows = rows.withColumn("_ts_us", F.unix_micros("ts"))
     timed = with_latest_before(rows, ["topic", "partition"], "offset", "_ts_us")
     last_end = F.col("_ts_us") - F.pmod(F.col("_ts_us"), F.lit(slide_us)) + F.lit(length_us)
