@@ -28,9 +28,9 @@ def word_counts_stream(lines: DataFrame, batch: str = "1 second", allowance: str
 
 
 def print_preview(counts: DataFrame, rows: int = PREVIEW_ROWS) -> None:
-    """Print each batch's time and up to ``rows`` of its word counts (at most ``rows`` per batch
-    reach the driver)."""
-    shown = preview(counts, rows).orderBy("batch_start", "word").collect()
+    """Print each batch's time and up to ``rows`` of its word counts. At most ``rows`` rows per batch
+    reach the driver, where they are put in order."""
+    shown = sorted(preview(counts, rows).collect(), key=lambda r: (r.batch_start, r.word))
     current = None
     for row in shown:
         if row.batch_start != current:
