@@ -199,3 +199,16 @@ def test_clean_and_distinct_clean_keys_match_python(spark, sf001):
     distinct = [r.dep for r in observations.distinct_clean_keys_query(spark, sf001).collect()]
     want = {python_clean(n) for n in raw} | ({None} if None in names else set())
     assert sorted(distinct, key=repr) == sorted(want, key=repr)
+
+
+def test_running_maximum_across_levels(spark):
+    from windvane.streaming.late import with_latest_before
+
+    # Made-up offsets spread over several blocks and super-blocks of a 2-bit level size.
+    rows = [("t", 0, o, (o * 37) % 101) for o in range(0, 200, 3)]
+    df = spark.createDataFrame(rows, "topic STRING, partition INT, offset BIGINT, v BIGINT")
+    got = {r.offset: r._latest_before for r in with_latest_before(df, ["topic", "partition"], "offset", "v", bits=2).collect()}
+    best = None
+    for _, _, offset, v in rows:
+        assert got[offset] == best
+        best = v if best is None else max(best, v)

@@ -6,9 +6,11 @@ its arrival. Arrival order is the log order of each topic partition (rising offs
 report applies the watermark record by record, which is the finest a micro-batch job can get (its
 watermark moves only between micro-batches, so it drops a subset of these rows).
 
-The "latest time seen before this record" is a running maximum along the log. It is computed in two
-levels so that no task holds a whole partition of the log: the maximum of each block of offsets,
-a running maximum over blocks, then a running maximum within each block.
+The "latest time seen before this record" is a running maximum along the log, computed in three
+levels so that no window group grows with the data: maxima per block of 2^16 offsets and per
+super-block of 2^32 offsets, a running maximum over the super-blocks of a partition, one over the
+blocks of a super-block and one over the rows of a block. Each group holds at most 2^16 rows (the
+super-block level holds one row per 2^32 offsets).
 """
 
 from __future__ import annotations
@@ -22,20 +24,35 @@ from windvane.operators.stats import duration_micros
 from windvane.plans.messages import READING_TOPICS, RECORD_KEY, readings
 from windvane.sources.tables import MESSAGES, read_table
 
-BLOCK = 65536
+BLOCK_BITS = 16
 
 
-def with_latest_before(rows: DataFrame, group: list[str], order: str, value: str, block: int = BLOCK) -> DataFrame:
-    """``rows`` plus ``_latest_before``: the maximum ``value`` over earlier rows of the same group."""
-    blocked = rows.withColumn("_block", F.floor(F.col(order) / F.lit(block)).cast("bigint"))
-    per_block = blocked.groupBy(*group, "_block").agg(F.max(value).alias("_block_max"))
-    earlier_blocks = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_block.select(*group, "_block", F.max("_block_max").over(earlier_blocks).alias("_before_block"))
-    earlier_rows = Window.partitionBy(*group, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    within = blocked.withColumn("_before_row", F.max(value).over(earlier_rows))
-    joined = within.join(prefix, [*group, "_block"], "inner")
-    latest = F.greatest(F.col("_before_block"), F.col("_before_row"))
-    return joined.withColumn("_latest_before", latest).drop("_block", "_before_block", "_before_row")
+def with_latest_before(rows: DataFrame, group: list[str], order: str, value: str, bits: int = BLOCK_BITS) -> DataFrame:
+    """``rows`` plus ``_latest_before``: the maximum ``value`` over rows of the same group with a
+    smaller ``order`` (a non-negative integer such as a log offset)."""
+    leveled = rows.withColumn("_super", F.shiftright(F.col(order), 2 * bits)).withColumn(
+        "_block", F.shiftright(F.col(order), bits)
+    )
+    per_block = leveled.groupBy(*group, "_super", "_block").agg(F.max(value).alias("_block_max"))
+    per_super = per_block.groupBy(*group, "_super").agg(F.max("_block_max").alias("_super_max"))
+
+    def earlier(*keys: str) -> Window:
+        return Window.partitionBy(*keys[:-1]).orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, -1)
+
+    super_prefix = per_super.select(
+        *group, "_super", F.max("_super_max").over(earlier(*group, "_super")).alias("_before_super")
+    )
+    block_prefix = per_block.select(
+        *group, "_super", "_block", F.max("_block_max").over(earlier(*group, "_super", "_block")).alias("_before_block")
+    )
+    within = leveled.withColumn("_before_row", F.max(value).over(earlier(*group, "_super", "_block", order)))
+    joined = within.join(block_prefix, [*group, "_super", "_block"], "inner").join(
+        super_prefix, [*group, "_super"], "inner"
+    )
+    latest = F.greatest(F.col("_before_super"), F.col("_before_block"), F.col("_before_row"))
+    return joined.withColumn("_latest_before", latest).drop(
+        "_super", "_block", "_before_super", "_before_block", "_before_row"
+    )
 
 
 def late_readings(
