@@ -135,3 +135,17 @@ def test_copies_count_once_unless_deduplication_is_off(spark):
         _run(query)
         window = spark.table(name).where("second(window_end) = 2").first()
         assert window.temp_avg == mean
+
+
+def test_fail_policy_stops_at_malformed_record(spark):
+    folder = tempfile.mkdtemp()
+    source = f"{folder}/in"
+    spark.createDataFrame([_message(0, 0, '"A,1.0"'), _message(1, 1, '"A,oops"')], MESSAGE_SCHEMA).write.parquet(source)
+    stats = sliding_stats_stream(file_stream(spark, source, MESSAGE_SCHEMA), ["meteo"], on_error="fail")
+    query = start_sliding_stats(stats, f"{folder}/out", f"{folder}/checkpoint", available_now=True)
+    try:
+        query.awaitTermination()
+    except Exception as error:
+        assert "malformed record at meteo/0/1" in str(error)
+    else:
+        assert query.exception() is not None and "malformed record" in str(query.exception())
