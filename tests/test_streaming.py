@@ -110,7 +110,9 @@ def test_arrival_time_windows_hold_each_reading_five_times(spark):
     folder = tempfile.mkdtemp()
     source = f"{folder}/in"
     spark.createDataFrame([_message(0, 0, '"A,1.0"'), _message(1, 0, '"A,3.0"')], MESSAGE_SCHEMA).write.parquet(source)
-    stats = sliding_stats_stream(file_stream(spark, source, MESSAGE_SCHEMA), ["meteo"], allowance="0 seconds", arrival_time=True)
+    stats = sliding_stats_stream(
+        file_stream(spark, source, MESSAGE_SCHEMA), ["meteo"], allowance="0 seconds", arrival_time=True, output_mode="update"
+    )
     query = (
         stats.writeStream.outputMode("update").format("memory").queryName("arrival_windows")
         .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
@@ -126,7 +128,9 @@ def test_copies_count_once_unless_deduplication_is_off(spark):
     rows = [_message(0, 0, '"A,1.0"'), _message(0, 0, '"A,1.0"'), _message(1, 1, '"A,4.0"')]
     spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(source)
     for dedup, mean in ((True, 2.5), (False, 2.0)):
-        stats = sliding_stats_stream(file_stream(spark, source, MESSAGE_SCHEMA), ["meteo"], deduplicate=dedup)
+        stats = sliding_stats_stream(
+            file_stream(spark, source, MESSAGE_SCHEMA), ["meteo"], deduplicate=dedup, output_mode="update"
+        )
         name = f"dedup_{dedup}".lower()
         query = (
             stats.writeStream.outputMode("update").format("memory").queryName(name)
@@ -149,3 +153,16 @@ def test_fail_policy_stops_at_malformed_record(spark):
         assert "malformed record at meteo/0/1" in str(error)
     else:
         assert query.exception() is not None and "malformed record" in str(query.exception())
+
+
+def test_copy_storm_collapses_in_append_mode(spark):
+    folder = tempfile.mkdtemp()
+    source = f"{folder}/in"
+    # Made-up feed: one record delivered 500 times, another once, then a far-future end marker.
+    rows = [_message(0, 0, '"A,1.0"')] * 500 + [_message(1, 1, '"A,4.0"'), _message(2, 100, '"Z,0.0"')]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).repartition(4).write.parquet(source)
+    stats = sliding_stats_stream(file_stream(spark, source, MESSAGE_SCHEMA), ["meteo"], allowance="0 seconds")
+    _run(start_sliding_stats(stats, f"{folder}/out", f"{folder}/checkpoint", available_now=True))
+    result = read_result_csv(spark, f"{folder}/out/batch-*", STATS)
+    assert result.where("dep = 'A'").count() == 5
+    assert {r.temp_avg for r in result.where("dep = 'A' AND second(window_end) = 2").collect()} == {2.5}
