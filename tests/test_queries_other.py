@@ -212,3 +212,17 @@ def test_running_maximum_across_levels(spark):
     for _, _, offset, v in rows:
         assert got[offset] == best
         best = v if best is None else max(best, v)
+
+
+def test_empty_inputs_give_empty_results(spark):
+    from windvane.plans.export import replay_sliding_stats
+    from windvane.sources.delimited import scan_export as scan
+
+    empty_feed = spark.createDataFrame([], "file_name STRING, line_no BIGINT, value STRING")
+    assert with_global_index(empty_feed, ["file_name", "line_no"]).count() == 0
+    assert replay_sliding_stats(empty_feed).count() == 0
+    empty_lines = spark.createDataFrame([], "file_name STRING, line_no BIGINT, line STRING")
+    scanned = scan(empty_lines)
+    assert scanned.accepted.count() == 0 and scanned.rejected_files.count() == 0
+    picked = pick_one(spark.createDataFrame([], "dep STRING, file_name STRING, line_no BIGINT"), "dep", 1, ["file_name", "line_no"])
+    assert [tuple(r) for r in picked.collect()] == [(None,)]
