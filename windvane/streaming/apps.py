@@ -24,20 +24,20 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="windvane.streaming.apps")
     jobs = parser.add_subparsers(dest="job", required=True)
     stats = jobs.add_parser("stats", help="sliding min, max and mean per department")
-    stats.add_argument("brokers")
-    stats.add_argument("group_id")
-    stats.add_argument("topics")
-    stats.add_argument("--output", required=True)
-    stats.add_argument("--checkpoint", required=True)
-    stats.add_argument("--quarantine")
-    stats.add_argument("--allowance", default="1 hour")
+    stats.add_argument("brokers", help="comma-separated Kafka bootstrap servers")
+    stats.add_argument("group_id", help="consumer group, used as the group id prefix")
+    stats.add_argument("topics", help="comma-separated topics; a topic named twice is read once")
+    stats.add_argument("--output", required=True, help="folder receiving header-less CSV results")
+    stats.add_argument("--checkpoint", required=True, help="shared folder for stream checkpoints")
+    stats.add_argument("--quarantine", help="folder receiving malformed records as Parquet")
+    stats.add_argument("--allowance", default="1 hour", help="lateness allowance of the watermark")
     stats.add_argument("--on-error", choices=["quarantine", "fail"], default="quarantine")
     stats.add_argument("--no-dedup", action="store_true", help="skip deduplication by record position")
     words = jobs.add_parser("words", help="word counts per 1-second batch")
-    words.add_argument("host")
-    words.add_argument("port", type=int)
-    words.add_argument("--output", required=True)
-    words.add_argument("--checkpoint", required=True)
+    words.add_argument("host", help="host sending text lines")
+    words.add_argument("port", type=int, help="port of the text socket")
+    words.add_argument("--output", required=True, help="folder receiving header-less CSV counts")
+    words.add_argument("--checkpoint", required=True, help="shared folder for stream checkpoints")
     return parser
 
 
