@@ -226,3 +226,37 @@ def test_empty_inputs_give_empty_results(spark):
     assert scanned.accepted.count() == 0 and scanned.rejected_files.count() == 0
     picked = pick_one(spark.createDataFrame([], "dep STRING, file_name STRING, line_no BIGINT"), "dep", 1, ["file_name", "line_no"])
     assert [tuple(r) for r in picked.collect()] == [(None,)]
+
+
+def test_observation_pick_does_not_depend_on_scan_splits(spark, tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from windvane.sources.tables import ROW_IDENTITY, with_row_identity
+
+    # Made-up observations spread over many row groups, so that the scan can be split finely.
+    names = [f"Dep-{i % 7}" for i in range(2000)]
+    start = dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc)
+    table = pa.table(
+        {
+            "station_id": pa.array(range(2000), pa.int64()),
+            "obs_time": pa.array([start + dt.timedelta(hours=3 * i) for i in range(2000)], pa.timestamp("us", tz="UTC")),
+            "temperature": pa.array([270.0 + i % 30 for i in range(2000)], pa.float64()),
+            "department_name": pa.array(names),
+        }
+    )
+    pq.write_table(table, tmp_path / "observations.parquet", row_group_size=50)
+    picks = []
+    for split in ("128MB", "2KB"):
+        previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        try:
+            observed = with_row_identity(spark.read.parquet(str(tmp_path / "observations.parquet")))
+            assert split == "128MB" or observed.rdd.getNumPartitions() > 1
+            rows = observations.feed_export(observed, seed=11, identity=ROW_IDENTITY).collect()
+            picks.append(sorted((r.station_id, r.value) for r in rows))
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert picks[0] == picks[1] and picks[0]
