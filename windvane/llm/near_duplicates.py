@@ -24,10 +24,10 @@ from windvane.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-TREES = 20
+TREES = 24
 #: Prefix lengths of the trees, from the first one tried to the last.
-DEPTHS = (6, 5, 4)
-TARGET_RECALL = 0.999
+DEPTHS = (5, 4, 3)
+TARGET_RECALL = 0.9999
 
 
 def _signatures(width: int, trees: int, depth: int):
