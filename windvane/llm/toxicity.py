@@ -91,28 +91,35 @@ def _feature_sets(examples: DataFrame) -> DataFrame:
     return examples.select("confirmed", "text").mapInArrow(run, "confirmed boolean, features binary")
 
 
+def _counts_of(names: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The count of each name by a sorted table; 0 for names that it lacks."""
+    at = np.minimum(np.searchsorted(known, names), max(len(known) - 1, 0))
+    return np.where(known[at] == names, counts[at], 0) if len(known) else np.zeros(len(names), np.int64)
+
+
 def fit_positive_unlabelled(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> Model:
     """A model from the feature sets of toxic and of unlabelled texts, and the share of toxic text."""
     if not positive or not unlabelled:
         return Model(np.empty(0, np.uint32), np.empty(0), float(np.log(max(prior, 1e-6) / (1 - min(prior, 1 - 1e-6)))))
     n_p, n_u = len(positive), len(unlabelled)
-    rows = np.repeat(np.arange(n_p + n_u), [len(s) for s in [*positive, *unlabelled]])
-    names, column = np.unique(np.concatenate([*positive, *unlabelled]), return_inverse=True)
-    in_p = np.bincount(column[rows < n_p], minlength=len(names))
-    in_u = np.bincount(column[rows >= n_p], minlength=len(names))
+    names_p, in_p = np.unique(np.concatenate(positive), return_counts=True)
+    names_u, in_u = np.unique(np.concatenate(unlabelled), return_counts=True)
+    # Most features occur in a text or two and can be left out before the two samples are compared.
+    names = np.union1d(names_p[in_p >= LEAST_TEXTS // 2], names_u[in_u >= LEAST_TEXTS // 2])
+    in_p, in_u = _counts_of(names, names_p, in_p), _counts_of(names, names_u, in_u)
     share = (in_p + in_u + 1) / (n_p + n_u + 2)
     contrast = np.abs(in_p / n_p - in_u / n_u) / np.sqrt(share * (1 - share) * (1 / n_p + 1 / n_u))
     telling = (contrast >= CONTRAST) & (in_p + in_u >= LEAST_TEXTS)
     order = np.argsort(-np.where(telling, contrast, 0), kind="stable")[: min(FEATURES, int(telling.sum()))]
     # Of features with the same leading bits the one of greater contrast stays.
     order = order[np.sort(np.unique(names[order] >> np.uint32(32 - _SLOTS), return_index=True)[1])]
-    place = np.full(len(names), -1)
-    place[order] = np.arange(len(order))
-    kept = place[column] >= 0
-    rows, column = rows[kept], place[column[kept]]
+    chosen = np.sort(names[order])
+    kept = [np.searchsorted(chosen, s[np.isin(s, chosen)]) for s in [*positive, *unlabelled]]
+    rows = np.repeat(np.arange(n_p + n_u), [len(k) for k in kept])
+    column = np.concatenate(kept)
 
-    weights, bias = np.zeros(len(order)), float(np.log(prior / (1 - prior)))
-    mean, spread = np.zeros(len(order) + 1), np.zeros(len(order) + 1)
+    weights, bias = np.zeros(len(chosen)), float(np.log(prior / (1 - prior)))
+    mean, spread = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
     toxic = np.arange(n_p + n_u) < n_p
     for step in range(1, _STEPS + 1):
         score = 1 / (1 + np.exp(-np.clip(np.bincount(rows, weights[column], n_p + n_u) + bias, -30, 30)))
@@ -121,11 +128,11 @@ def fit_positive_unlabelled(positive: list[np.ndarray], unlabelled: list[np.ndar
         # Derivatives of the logistic losses by the linear score.
         by_clean = np.where(toxic, -prior * score / n_p, score / n_u)
         slope = by_clean + np.where(toxic, prior * (score - 1) / n_p, 0) if clean_risk >= 0 else -by_clean
-        change = np.append(np.bincount(column, slope[rows], len(order)) + _PENALTY * weights, slope.sum())
+        change = np.append(np.bincount(column, slope[rows], len(chosen)) + _PENALTY * weights, slope.sum())
         mean, spread = 0.9 * mean + 0.1 * change, 0.99 * spread + 0.01 * change**2
         move = 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
         weights, bias = weights - move[:-1], bias - move[-1]
-    return Model(names[order], weights, bias)
+    return Model(chosen, weights, bias)
 
 
 def fit(documents: DataFrame, labels: DataFrame) -> Model:
