@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes handled at once. A longer text forms a slice of its own.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -69,7 +69,8 @@ def _powers(size: int, base: int) -> np.ndarray:
 
 def _powers_to(n: int, base: int) -> np.ndarray:
     """``base ** 0 .. base ** (n - 1)`` modulo 2 ** 64; short tables are kept, long ones are not."""
-    return _powers(SLICE_BYTES * 2, base)[:n] if n <= SLICE_BYTES * 2 else _powers.__wrapped__(n, base)
+    kept = SLICE_BYTES + SLICE_BYTES // 8  # lower-casing can lengthen a slice a little
+    return _powers(kept, base)[:n] if n <= kept else _powers.__wrapped__(n, base)
 
 
 class SpanHashes:
