@@ -5,7 +5,7 @@ becomes a doubly linked list of symbols. A priority queue holds the possible mer
 position. A merge changes its neighbours, so entries whose symbols have changed meanwhile are
 skipped when they come up. Decoding joins the vocabulary strings of the ids.
 
-Words repeat, so every Python worker keeps the encodings of recent words, up to a fixed number.
+Words repeat, so every task keeps the encodings of recent words, up to a fixed number.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from windvane.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
-#: Encoded words that a Python worker keeps at most.
-KEPT_WORDS = 400_000
+#: Encoded words that a task keeps at most.
+KEPT_WORDS = 240_000
 
 _ID_BITS = 32
 _POSITION = (1 << _ID_BITS) - 1
@@ -100,6 +100,9 @@ class WordBpe:
                     heapq.heappush(queue, rank << _ID_BITS | near)
         return [s for s in symbols if s >= 0]
 
+    def forget_words(self) -> None:
+        self._known, self._older = {}, {}
+
     def _encoded(self, word: str) -> tuple[int, str, str]:
         """Number of ids of a word, the ids as decimals, and their vocabulary strings."""
         found = self._older.get(word)
@@ -158,6 +161,7 @@ def encode(documents: DataFrame, path: str, *, digests: bool = False) -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = tokenizer(path)
+        bpe.forget_words()  # those of an earlier task
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
@@ -166,6 +170,7 @@ def encode(documents: DataFrame, path: str, *, digests: bool = False) -> DataFra
                     rows = [(n, *(hashlib.sha256(s.encode()).hexdigest() for s in both)) for n, *both in rows]
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.string(), pa.string()))]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", "n_tokens", *names])
+        bpe.forget_words()  # an idle worker should hold no memory
 
     columns = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     return columns.mapInArrow(run, f"doc_id bigint, n_tokens bigint, {names[0]} string, {names[1]} string")
