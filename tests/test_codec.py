@@ -95,3 +95,9 @@ def test_decode_undoes_encode(spark, rows):
     encoded = df.select("name", "t", encode_payload(F.col("name"), reading_text(F.col("t"))).cast("binary").alias("value"))
     for r in decode_payload(encoded).collect():
         assert r.status == "ok" and r.dep == r.name and r.temp == r.t
+
+
+def test_typed_escape_sequences_stay_as_typed(spark):
+    text = "\x0b typed \\u000B and \\\\u000B \x0b\x0b"
+    row = spark.createDataFrame([(text,)], "t STRING").select(json_string_literal(F.col("t")).alias("v")).first()
+    assert row.v == json.dumps(text, ensure_ascii=False)

@@ -5,8 +5,10 @@ import json
 import math
 import unicodedata
 from collections import Counter, defaultdict
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windvane.operators.ordering import with_global_index
@@ -37,15 +39,15 @@ def test_pick_is_repeatable_and_drawn_from_lines(spark, sf001):
 
 
 def test_pick_frequency_follows_row_share(spark):
-    rows = [("hot", i) for i in range(300)] + [("cold", 300 + i) for i in range(100)]
-    df = spark.createDataFrame(rows, "dep STRING, line_no BIGINT").withColumn("file_name", F.lit("f"))
-    per_seed = df.withColumn("seed", F.explode(F.sequence(F.lit(0), F.lit(399))))
-    ranked = per_seed.withColumn("_r", F.xxhash64("seed", "file_name", "line_no"))
-    picks = ranked.groupBy("seed").agg(F.min_by("dep", F.struct("_r", "file_name", "line_no")).alias("dep"))
-    share = picks.where(F.col("dep") == "hot").count() / 400
-    assert 0.65 < share < 0.85
-    single = pick_one(df, "dep", 3, identity=["file_name", "line_no"]).first()[0]
-    assert single in {"hot", "cold"}
+    df = spark.createDataFrame([("hot",)] * 300 + [("cold",)] * 100, "dep STRING")
+    picks = reduce(DataFrame.union, [pick_one(df, "dep", seed) for seed in range(120)]).collect()
+    assert 0.6 < sum(r.dep == "hot" for r in picks) / len(picks) < 0.9
+
+
+def test_pick_does_not_depend_on_files_or_order(spark):
+    rows = [(f"Dep-{i % 7}",) for i in range(200)]
+    stored = [spark.createDataFrame(r, "dep STRING").repartition(n) for r, n in ((rows, 1), (rows[::-1], 5))]
+    assert len({pick_one(df, "dep", 11).first()[0] for df in stored}) == 1
 
 
 def test_department_lines_and_feed_export(spark, sf001):
@@ -224,39 +226,5 @@ def test_empty_inputs_give_empty_results(spark):
     empty_lines = spark.createDataFrame([], "file_name STRING, line_no BIGINT, line STRING")
     scanned = scan(empty_lines)
     assert scanned.accepted.count() == 0 and scanned.rejected_files.count() == 0
-    picked = pick_one(spark.createDataFrame([], "dep STRING, file_name STRING, line_no BIGINT"), "dep", 1, ["file_name", "line_no"])
+    picked = pick_one(spark.createDataFrame([], "dep STRING"), "dep", 1)
     assert [tuple(r) for r in picked.collect()] == [(None,)]
-
-
-def test_observation_pick_does_not_depend_on_scan_splits(spark, tmp_path):
-    import datetime as dt
-
-    import pyarrow as pa
-    import pyarrow.parquet as pq
-
-    from windvane.sources.tables import ROW_IDENTITY, with_row_identity
-
-    # Made-up observations spread over many row groups, so that the scan can be split finely.
-    names = [f"Dep-{i % 7}" for i in range(2000)]
-    start = dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc)
-    table = pa.table(
-        {
-            "station_id": pa.array(range(2000), pa.int64()),
-            "obs_time": pa.array([start + dt.timedelta(hours=3 * i) for i in range(2000)], pa.timestamp("us", tz="UTC")),
-            "temperature": pa.array([270.0 + i % 30 for i in range(2000)], pa.float64()),
-            "department_name": pa.array(names),
-        }
-    )
-    pq.write_table(table, tmp_path / "observations.parquet", row_group_size=50)
-    picks = []
-    for split in ("128MB", "2KB"):
-        previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
-        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
-        try:
-            observed = with_row_identity(spark.read.parquet(str(tmp_path / "observations.parquet")))
-            assert split == "128MB" or observed.rdd.getNumPartitions() > 1
-            rows = observations.feed_export(observed, seed=11, identity=ROW_IDENTITY).collect()
-            picks.append(sorted((r.station_id, r.value) for r in rows))
-        finally:
-            spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
-    assert picks[0] == picks[1] and picks[0]

@@ -11,7 +11,7 @@ from windvane.sources.delimited import scan_export
 from windvane.sources.streams import EXPORT_LINE_SCHEMA, LINE_SCHEMA, MESSAGE_SCHEMA, file_stream
 from windvane.streaming.feed import folder_publisher, start_feed_export
 from windvane.streaming.ingest import read_readings, start_ingest
-from windvane.streaming.sliding import sliding_stats_stream, start_sliding_stats
+from windvane.streaming.sliding import sliding_stats_stream, start_quarantine, start_sliding_stats
 from windvane.streaming.words import start_word_counts, word_counts_stream
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -59,6 +59,32 @@ def test_stream_statistics_restart_and_late_rows(spark):
     assert read_result_csv(spark, f"{out}/batch-*", STATS).count() == 15
 
 
+def test_late_reading_counts_in_its_open_windows(spark):
+    folder = tempfile.mkdtemp()
+    source, out, checkpoint = f"{folder}/in", f"{folder}/out", f"{folder}/checkpoint"
+    # Made-up messages: the second batch is two seconds late, with a copy; the last one ends the feed.
+    files = [[_message(0, 10, '"A,280.0"')], [_message(1, 8, '"B,290.0"')] * 2, [_message(2, 200, '"Z,1.0"')]]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{source}/{i}")
+        stats = sliding_stats_stream(file_stream(spark, f"{source}/*", MESSAGE_SCHEMA), allowance="0 seconds", length="10 seconds", slide="4 seconds")
+        _run(start_sliding_stats(stats, out, checkpoint, available_now=True))
+    found = read_result_csv(spark, f"{out}/batch-*", STATS).where("dep = 'B'").collect()
+    assert sorted((r.window_start - found[0].window_start).total_seconds() % 4 for r in found) == [0] * len(found)
+    starts = {k for k in range(-60, 60, 4) if k <= 8 + 0 < k + 10 and k + 10 > 10}
+    assert len(found) == len(starts) and {r.temp_avg for r in found} == {290.0}
+
+
+def test_quarantine_keeps_malformed_records_however_late(spark):
+    folder = tempfile.mkdtemp()
+    source = f"{folder}/in"
+    files = [[_message(0, 90000, '"A,280.0"'), _message(1, 90000, "junk")], [_message(2, 0, "junk")] * 2, [_message(1, 90000, "junk")]]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{source}/{i}")
+        stream = file_stream(spark, f"{source}/*", MESSAGE_SCHEMA)
+        _run(start_quarantine(stream, ["meteo"], f"{folder}/out", f"{folder}/checkpoint", available_now=True))
+    assert sorted(r.offset for r in spark.read.parquet(f"{folder}/out").collect()) == [1, 2]
+
+
 def test_stream_word_counts_reset_each_batch(spark):
     folder = tempfile.mkdtemp()
     source, out, checkpoint = f"{folder}/in", f"{folder}/out", f"{folder}/checkpoint"

@@ -63,6 +63,16 @@ def decode_payload(df: DataFrame, value: str = "value", missing_as_zero: bool =
     ).drop("_fields", "_key", "_number", "_parsed", "_missing")
 
 
+def well_formed(rows: DataFrame) -> DataFrame:
+    """The rows of :func:`decode_payload` that are well formed.
+
+    A filter on the status would be pushed below the projections together with the whole parser,
+    which would then run twice. A generator of no row or one keeps each payload parsed once.
+    """
+    once = F.when(F.col("status") == STATUS_OK, F.array(F.lit(1))).otherwise(F.array())
+    return rows.select("*", F.explode(once).alias("_kept")).drop("_kept")
+
+
 def json_string_literal(text: Column) -> Column:
     """Quote ``text`` as a JSON string literal, keeping non-ASCII characters as they are.
 
@@ -72,7 +82,9 @@ def json_string_literal(text: Column) -> Column:
     quoted = F.to_json(text.cast("variant"))
     lowered = quoted
     for code in _UPPER_HEX_CONTROLS:
-        lowered = F.replace(lowered, F.lit(f"\\u{code:04X}"), F.lit(f"\\u{code:04x}"))
+        # An even number of backslashes before it means that the text itself holds these characters.
+        escape = rf"(?<!\\)((?:\\\\)*)\\u{code:04X}"
+        lowered = F.regexp_replace(lowered, F.lit(escape), F.lit(rf"$1\\u{code:04x}"))
     return F.when(text.rlike(r"[\x0b\x0e\x0f\x1a-\x1f]"), lowered).otherwise(quoted)
 
 

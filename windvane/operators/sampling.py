@@ -1,33 +1,23 @@
-"""Random choice of one row, and exact key filters.
+"""Random choice of one key, and exact key filters.
 
-A pick is a single mergeable aggregate: every row gets a pseudo-random rank and the row of smallest
-rank wins (``min_by``). Partial aggregation keeps one candidate per task, so nothing is sorted or
-collected, and every row has the same chance, which makes a key's chance proportional to its rows.
+A key is drawn with a chance proportional to its rows. Only the row counts matter: a key with n rows
+gets the rank ``-ln(u) / n``, where u is hashed from the seed and the key, and the smallest rank
+wins. Such ranks are exponential variables of rate n, whose minimum falls on each key in exact
+proportion to n. Neither the order of rows nor their files make a difference.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hashed_rank(seed: int, identity: Sequence[str]) -> Column:
-    """A rank that depends only on the seed and the row identity, so it repeats exactly."""
-    return F.xxhash64(F.lit(seed), *identity)
-
-
-def pick_one(df: DataFrame, column: str, seed: int, identity: Sequence[str] | None = None) -> DataFrame:
-    """Exactly one row holding ``column`` of one randomly drawn row (NULL if the table is empty).
-
-    With ``identity`` (columns that tell rows apart) the draw depends only on the seed and the
-    data. Without it, rows draw ``rand(seed)``, which repeats for the same input and layout.
-    """
-    rank = hashed_rank(seed, identity) if identity else F.rand(seed)
-    tie_break = [F.col(c) for c in identity] if identity else []
-    ranked = df.select(F.col(column), F.struct(rank.alias("r"), *tie_break).alias("_rank"))
-    return ranked.agg(F.min_by(F.col(column), F.col("_rank")).alias(column))
+def pick_one(df: DataFrame, column: str, seed: int) -> DataFrame:
+    """Exactly one row holding one value of ``column``, drawn by its number of rows (NULL if the table
+    is empty). The draw depends only on the seed and on those numbers."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), column), 11) + F.lit(0.5)) / F.lit(2.0**53)
+    ranked = df.groupBy(column).agg((-F.log(uniform) / F.count("*")).alias("_rank"))
+    return ranked.agg(F.min_by(F.col(column), F.struct("_rank", column)).alias(column))
 
 
 def rows_of_key(df: DataFrame, column: str, key: str | DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ REPLAY_START = datetime(2021, 3, 15, 6, 0, 0, tzinfo=timezone.utc)
 
 def pick_department(accepted: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """One row ``dep``: the department of one accepted line drawn with equal chance per line."""
-    return pick_one(accepted, "dep", seed, identity=["file_name", "line_no"])
+    return pick_one(accepted, "dep", seed)
 
 
 def department_lines(accepted: DataFrame, department: str | DataFrame) -> DataFrame:

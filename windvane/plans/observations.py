@@ -24,7 +24,7 @@ from windvane.operators.sampling import pick_one, rows_of_key
 from windvane.plans.messages import NUMBER_TEXT_SQL
 from windvane.operators.stats import finished_stats, keyed_partials, merged_partials, sliding_stats
 from windvane.sinks.kafka import publish_messages
-from windvane.sources.tables import OBSERVATIONS, ROW_IDENTITY, read_table, with_row_identity
+from windvane.sources.tables import OBSERVATIONS, read_table
 
 
 def encode_readings(observations: DataFrame) -> DataFrame:
@@ -113,17 +113,16 @@ def distinct_clean_keys(observations: DataFrame) -> DataFrame:
 
 
 def feed_export(
-    observations: DataFrame, department: str | None = None, seed: int = 42, identity: list[str] | None = None
+    observations: DataFrame, department: str | None = None, seed: int = 42
 ) -> DataFrame:
     """The feeder over the table: rows of one department, encoded as message payloads.
 
-    Without ``department`` the department of one row drawn at random (``seed``) is used; with
-    ``identity`` (columns telling rows apart) the draw depends only on the seed and the data.
+    Without ``department`` one is drawn at random (``seed``) with a chance proportional to its rows.
     """
     if department is not None:
         key = department
     else:
-        key = pick_one(observations, "department_name", seed, identity=identity)
+        key = pick_one(observations, "department_name", seed)
     return encode_readings(rows_of_key(observations, "department_name", key))
 
 
@@ -162,8 +161,7 @@ def cleaned_department_stats_query(spark: SparkSession, tables_dir: str) -> Data
 def observation_feed_export_query(
     spark: SparkSession, tables_dir: str, department: str | None = None, seed: int = 42
 ) -> DataFrame:
-    table = with_row_identity(_observations(spark, tables_dir))
-    return feed_export(table, department, seed, identity=ROW_IDENTITY)
+    return feed_export(_observations(spark, tables_dir), department, seed)
 
 
 def trim_keys_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 MESSAGES = "meteo_messages"
 OBSERVATIONS = "observations"
@@ -20,18 +19,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     result reach the Parquet scan."""
     return spark.read.parquet(table_path(tables_dir, name))
 
-
-ROW_IDENTITY = ["_source_file", "_source_row"]
-
-
-def with_row_identity(table: DataFrame) -> DataFrame:
-    """A file-source table plus ``_source_file`` and ``_source_row`` (the row's index in its file).
-
-    The pair tells apart even identical rows and does not depend on how the scan is split, so a
-    hash of it gives every row its own repeatable random draw.
-    """
-    return table.select(
-        "*",
-        F.col("_metadata.file_name").alias("_source_file"),
-        F.col("_metadata.row_index").alias("_source_row"),
-    )

@@ -29,7 +29,9 @@ def _parser() -> argparse.ArgumentParser:
     stats.add_argument("topics", help="comma-separated topics; a topic named twice is read once")
     stats.add_argument("--output", required=True, help="folder receiving header-less CSV results")
     stats.add_argument("--checkpoint", required=True, help="shared folder for stream checkpoints")
-    stats.add_argument("--quarantine", help="folder receiving malformed records as Parquet")
+    stats.add_argument("--quarantine", help="folder receiving malformed records as Parquet; needed unless --on-error is fail")
+    stats.add_argument("--length", default="10 seconds", help="length of the windows")
+    stats.add_argument("--slide", default="2 seconds", help="time from one window's start to the next")
     stats.add_argument("--allowance", default="1 hour", help="lateness allowance of the watermark")
     stats.add_argument("--on-error", choices=["quarantine", "fail"], default="quarantine")
     stats.add_argument("--no-dedup", action="store_true", help="skip deduplication by record position")
@@ -42,20 +44,23 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.job == "stats" and args.on_error == "quarantine" and not args.quarantine:
+        parser.error("--quarantine is needed unless --on-error is fail; malformed records would be lost")
     spark = SparkSession.builder.appName(f"windvane-{args.job}").getOrCreate()
     if args.job == "stats":
         messages = kafka_messages(spark, args.brokers, args.topics, args.group_id)
         stats = sliding_stats_stream(
-            messages, args.topics, args.allowance, on_error=args.on_error, deduplicate=not args.no_dedup
+            messages, args.topics, args.allowance, args.length, args.slide, on_error=args.on_error, deduplicate=not args.no_dedup
         )
-        query = start_sliding_stats(stats, args.output, f"{args.checkpoint}/stats")
-        if args.quarantine and args.on_error == "quarantine":
+        start_sliding_stats(stats, args.output, f"{args.checkpoint}/stats")
+        if args.on_error == "quarantine":
             start_quarantine(messages, args.topics, args.quarantine, f"{args.checkpoint}/quarantine")
     else:
         counts = word_counts_stream(socket_lines(spark, args.host, args.port))
-        query = start_word_counts(counts, args.output, f"{args.checkpoint}/words")
-    query.awaitTermination()
+        start_word_counts(counts, args.output, f"{args.checkpoint}/words")
+    spark.streams.awaitAnyTermination()  # a failure of either query ends the application
     return 0
 
 

@@ -25,6 +25,7 @@ from windvane.sources.streams import topic_list
 RECORD_KEY = list(MESSAGE_RECORD_KEY)
 READING_COLUMNS = ["topic", "partition", "offset", "ts", "dep", "temp"]
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "ts", "raw_value"]
+_TYPES = {"topic": "string", "partition": "int", "offset": "bigint", "ts": "timestamp", "dep": "string", "temp": "double", "raw_value": "binary"}
 
 
 def decoded_records(messages: DataFrame, topics: str | Iterable[str]) -> DataFrame:
@@ -35,10 +36,16 @@ def decoded_records(messages: DataFrame, topics: str | Iterable[str]) -> DataFra
     return decode_payload(records, "value").distinct()
 
 
-def _stored(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
+def read_stored(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
+    """A table written by :func:`upsert`, or None if there is none yet.
+
+    The types are stated, since those of folder names would be guessed: topic ``007`` is text.
+    """
     try:
-        return spark.read.parquet(path).select(*columns)
-    except AnalysisException:
+        return spark.read.schema(", ".join(f"{c} {_TYPES[c]}" for c in columns)).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -60,7 +67,7 @@ def upsert(rows: DataFrame, path: str, columns: list[str]) -> None:
     )
     if not ranges:
         return
-    stored = _stored(spark, path, RECORD_KEY)
+    stored = read_stored(spark, path, RECORD_KEY)
     fresh = rows if stored is None else rows.join(stored.where(_in_ranges(ranges)), RECORD_KEY, "left_anti")
     fresh.select(*columns).write.mode("append").partitionBy("topic", "partition").parquet(path)
 
@@ -98,5 +105,6 @@ def start_ingest(
 
 
 def read_readings(spark: SparkSession, readings_path: str) -> DataFrame:
-    """The readings table with columns in their declared order."""
-    return spark.read.parquet(readings_path).select(*READING_COLUMNS)
+    """The readings table with columns in their declared order; empty if nothing was stored yet."""
+    stored = read_stored(spark, readings_path, READING_COLUMNS)
+    return spark.createDataFrame([], ", ".join(f"{c} {_TYPES[c]}" for c in READING_COLUMNS)) if stored is None else stored.select(*READING_COLUMNS)
