@@ -7,6 +7,7 @@ the temporary arrays stay small whatever the length of the texts.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,6 +34,15 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) ->
         start = stop
 
 
+def release_memory() -> None:
+    """Give memory that a task no longer uses back to the system. Python workers wait for further
+    tasks, and would hold it meanwhile."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts one after another, and the ``len(texts) + 1`` limits between them."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())

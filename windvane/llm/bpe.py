@@ -16,13 +16,13 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windvane.llm.arrays import release_memory
 from windvane.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -100,9 +100,6 @@ class WordBpe:
                     heapq.heappush(queue, rank << _ID_BITS | near)
         return [s for s in symbols if s >= 0]
 
-    def forget_words(self) -> None:
-        self._known, self._older = {}, {}
-
     def _encoded(self, word: str) -> tuple[int, str, str]:
         """Number of ids of a word, the ids as decimals, and their vocabulary strings."""
         found = self._older.get(word)
@@ -139,12 +136,6 @@ class WordBpe:
         return sum([p[0] for p in parts]), " ".join([p[1] for p in parts]), " ".join([p[2] for p in parts])
 
 
-@lru_cache(maxsize=2)
-def tokenizer(path: str) -> WordBpe:
-    """The tokenizer of a file, read once per Python worker."""
-    return WordBpe(path)
-
-
 def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
@@ -160,8 +151,7 @@ def encode(documents: DataFrame, path: str, *, digests: bool = False) -> DataFra
     names = ["ids_sha256", "decoded_sha256"] if digests else ["ids", "decoded"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = tokenizer(path)
-        bpe.forget_words()  # those of an earlier task
+        bpe = WordBpe(path)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
@@ -170,7 +160,8 @@ def encode(documents: DataFrame, path: str, *, digests: bool = False) -> DataFra
                     rows = [(n, *(hashlib.sha256(s.encode()).hexdigest() for s in both)) for n, *both in rows]
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.string(), pa.string()))]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", "n_tokens", *names])
-        bpe.forget_words()  # an idle worker should hold no memory
+        del bpe
+        release_memory()
 
     columns = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     return columns.mapInArrow(run, f"doc_id bigint, n_tokens bigint, {names[0]} string, {names[1]} string")

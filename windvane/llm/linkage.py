@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from windvane.llm.arrays import release_memory
+
 #: Most items, and most payload bytes, that a block holds on average.
 BLOCK_ITEMS = 400
 BLOCK_BYTES = 8 << 20
@@ -152,6 +154,8 @@ def count_links(
                     found.append(links)
             if found:
                 yield pa.RecordBatch.from_pydict({c: np.concatenate([f[c] for f in found]) for c in found[0]})
+            del table, rows, found
+        release_memory()
 
     return members.repartition(*_TASK).sortWithinPartitions(*_TASK, "item").mapInArrow(compare, _LINKS)
 

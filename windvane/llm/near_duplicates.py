@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windvane.llm.arrays import mix, seeds, shingles, slices
+from windvane.llm.arrays import mix, release_memory, seeds, shingles, slices
 from windvane.llm.linkage import candidate_blocks, connected_components, count_links, overlaps
 from windvane.sources.tables import read_table
 
@@ -51,6 +51,7 @@ def _signatures(width: int, trees: int, depth: int):
                     [batch.column("item"), batch.column("text_key"), pa.array(np.diff(limits)), pa.array(signed, pa.binary())],
                     ["item", "text_key", "n_shingles", "signature"],
                 )
+        release_memory()
 
     return sign
 
@@ -93,6 +94,7 @@ def _shingle_sets(width: int):
                 grams, limits = shingles(part.column("text"), width)
                 out += [np.unique(grams[a:b]).tobytes() for a, b in zip(limits[:-1], limits[1:])]
             yield pd.Series(out, dtype=object)
+        release_memory()
 
     return sets
 

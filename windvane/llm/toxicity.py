@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from windvane.llm.arrays import SpanHashes, letters_only, mix, slices, word_spans
+from windvane.llm.arrays import SpanHashes, letters_only, mix, release_memory, slices, word_spans
 from windvane.llm.folds import held_out
 from windvane.sources.tables import read_table
 
@@ -176,6 +176,7 @@ def toxicity_score(spark: SparkSession, text: str, model: Model) -> Column:
             near = near[model.features[number[near]] == features[near]] if len(near) else near
             total = np.bincount(text[near], model.weights[number[near]], part.num_rows) + model.bias
             out.append(1 / (1 + np.exp(-np.clip(total, -30, 30))))
+        release_memory()
         return pa.array(np.concatenate(out) if out else [], pa.float64())
 
     return scores(text)
