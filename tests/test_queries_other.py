@@ -7,7 +7,6 @@ import unicodedata
 from collections import Counter, defaultdict
 from functools import reduce
 
-import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +15,6 @@ from windvane.operators.sampling import pick_one
 from windvane.plans import export, messages, observations, words
 from windvane.sources.delimited import scan_export
 from windvane.sources.tables import read_table
-from windvane.streaming.late import late_readings
 
 
 def python_clean(name):
@@ -162,24 +160,6 @@ def test_word_count_preview(spark, sf001):
     assert all(counts[(r.batch_start, r.word)] == r.n for r in shown)
 
 
-@pytest.mark.parametrize("allowance", ["10 seconds", "5 minutes"])
-def test_late_records_match_brute_force(spark, sf001, allowance):
-    table = read_table(spark, sf001, "meteo_messages")
-    allowance_s = {"10 seconds": 10, "5 minutes": 300}[allowance]
-    decoded = messages.decode_messages(table).where("status = 'ok' AND topic = 'meteo'").collect()
-    latest = {}
-    late = set()
-    for r in sorted(decoded, key=lambda r: (r.partition, r.offset)):
-        us = int(r.ts.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
-        last_end = us - us % 2_000_000 + 10_000_000
-        before = latest.get(r.partition)
-        if before is not None and last_end <= before - allowance_s * 1_000_000:
-            late.add((r.partition, r.offset))
-        latest[r.partition] = us if before is None else max(before, us)
-    got = {(r.partition, r.offset) for r in late_readings(table, allowance=allowance).collect()}
-    assert got == late
-
-
 def test_quality_counts_add_up(spark, sf001):
     for r in messages.feed_quality_counts_query(spark, sf001).collect():
         assert r.n_ok + r.n_malformed == r.n_records and r.n_rows - r.n_records == r.n_repeated
@@ -203,19 +183,6 @@ def test_clean_and_distinct_clean_keys_match_python(spark, sf001):
     assert sorted(distinct, key=repr) == sorted(want, key=repr)
 
 
-def test_running_maximum_across_levels(spark):
-    from windvane.streaming.late import with_latest_before
-
-    # Made-up offsets spread over several blocks and super-blocks of a 2-bit level size.
-    rows = [("t", 0, o, (o * 37) % 101) for o in range(0, 200, 3)]
-    df = spark.createDataFrame(rows, "topic STRING, partition INT, offset BIGINT, v BIGINT")
-    got = {r.offset: r._latest_before for r in with_latest_before(df, ["topic", "partition"], "offset", "v", bits=2).collect()}
-    best = None
-    for _, _, offset, v in rows:
-        assert got[offset] == best
-        best = v if best is None else max(best, v)
-
-
 def test_empty_inputs_give_empty_results(spark):
     from windvane.plans.export import replay_sliding_stats
     from windvane.sources.delimited import scan_export as scan

@@ -11,6 +11,7 @@ from windvane.sources.delimited import scan_export
 from windvane.sources.streams import EXPORT_LINE_SCHEMA, LINE_SCHEMA, MESSAGE_SCHEMA, file_stream
 from windvane.streaming.feed import folder_publisher, start_feed_export
 from windvane.streaming.ingest import read_readings, start_ingest
+from windvane.streaming.late import read_late_readings, start_late_report
 from windvane.streaming.sliding import sliding_stats_stream, start_quarantine, start_sliding_stats
 from windvane.streaming.words import start_word_counts, word_counts_stream
 
@@ -74,6 +75,31 @@ def test_late_reading_counts_in_its_open_windows(spark):
     assert len(found) == len(starts) and {r.temp_avg for r in found} == {290.0}
 
 
+def test_late_report_holds_the_readings_that_are_in_no_window(spark):
+    folder = tempfile.mkdtemp()
+    source = f"{folder}/in"
+
+    def message(partition, offset, seconds, dep):
+        return (None, f'"{dep},280.0"'.encode(), "meteo", partition, offset, T0 + dt.timedelta(seconds=seconds), 0)
+
+    # Made-up messages of two partitions: the second one lags behind the first. Each has its own department.
+    files = [
+        [message(0, 0, 60, "A"), message(1, 0, 20, "B")],
+        [message(0, 1, 62, "C"), message(1, 1, 21, "D"), message(1, 2, 49, "E"), message(1, 3, 51, "F"), message(1, 3, 51, "F")],
+        [message(1, 4, 52, "G"), message(1, 5, 40, "H")],
+        [message(0, 2, 1000, "Z")],
+    ]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{source}/{i}")
+        stats = sliding_stats_stream(file_stream(spark, f"{source}/*", MESSAGE_SCHEMA), allowance="0 seconds")
+        _run(start_sliding_stats(stats, f"{folder}/stats", f"{folder}/stats-checkpoint", available_now=True))
+        stream = file_stream(spark, f"{source}/*", MESSAGE_SCHEMA)
+        _run(start_late_report(stream, f"{folder}/late", f"{folder}/late-checkpoint", allowance="0 seconds", available_now=True))
+    counted = {r.dep for r in read_result_csv(spark, f"{folder}/stats/batch-*", STATS).collect()}
+    late = [r.dep for r in read_late_readings(spark, f"{folder}/late").collect()]
+    assert sorted(late) == sorted(set("ABCDEFGH") - counted) and {"D", "H"} <= set(late)
+
+
 def test_quarantine_keeps_malformed_records_however_late(spark):
     folder = tempfile.mkdtemp()
     source = f"{folder}/in"
@@ -126,7 +152,7 @@ def test_stream_feed_export_equals_batch(spark):
     for i, name in enumerate(files):
         lines.where(F.col("file_name") == name).coalesce(1).write.parquet(f"{source}/{i}")
         stream = file_stream(spark, f"{source}/*", EXPORT_LINE_SCHEMA, max_files_per_trigger=1)
-        _run(start_feed_export(stream, "A", folder_publisher(outbox), checkpoint, available_now=True))
+        _run(start_feed_export(stream, "A", folder_publisher(outbox), checkpoint, f"{folder}/rejects", available_now=True))
     got = sorted(tuple(r) for r in spark.read.parquet(f"{outbox}/batch-*").collect())
     want = sorted(tuple(r) for r in feed_messages(department_lines(scan_export(lines).accepted, "A")).collect())
     assert got == want and len(got) == 3

@@ -40,14 +40,14 @@ def folder_publisher(folder: str) -> Publisher:
     return publish
 
 
-def export_batch(lines: DataFrame, department: str, publish: Publisher, batch_id: int, rejects: str | None) -> None:
-    """Scan one micro-batch of export lines and publish the department's messages."""
+def export_batch(lines: DataFrame, department: str, publish: Publisher, batch_id: int, rejects: str) -> None:
+    """Scan one micro-batch of export lines, publish the department's messages and store rejected files
+    and bad lines under ``rejects``."""
     scan = scan_export(lines)
     messages = feed_messages(department_lines(scan.accepted, department))
     publish(messages, batch_id)
-    if rejects:
-        scan.rejected_files.write.mode("overwrite").parquet(f"{rejects}/files/batch-{batch_id:012d}")
-        scan.bad_lines.write.mode("overwrite").parquet(f"{rejects}/lines/batch-{batch_id:012d}")
+    scan.rejected_files.write.mode("overwrite").parquet(f"{rejects}/files/batch-{batch_id:012d}")
+    scan.bad_lines.write.mode("overwrite").parquet(f"{rejects}/lines/batch-{batch_id:012d}")
 
 
 def start_feed_export(
@@ -55,11 +55,12 @@ def start_feed_export(
     department: str,
     publish: Publisher,
     checkpoint: str,
-    rejects: str | None = None,
+    rejects: str,
     available_now: bool = False,
     trigger: str | None = "1 second",
 ) -> StreamingQuery:
-    """Start publishing ``department``'s readings from a stream of export lines."""
+    """Start publishing ``department``'s readings from a stream of export lines. Files and lines that
+    cannot be read go to the folder ``rejects``."""
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         export_batch(batch, department, publish, batch_id, rejects)

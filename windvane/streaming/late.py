@@ -1,87 +1,78 @@
-"""Report of readings that the streaming window job drops as too late.
+"""Report of the readings that the sliding-statistics stream drops as too late.
 
-The window job's watermark is the latest record time seen minus the lateness allowance. A reading
-is dropped when every window holding it has already ended at or before the watermark current at
-its arrival. Arrival order is the log order of each topic partition (rising offsets), and the
-report applies the watermark record by record, which is the finest a micro-batch job can get (its
-watermark moves only between micro-batches, so it drops a subset of these rows).
+The statistics stream drops a reading once all windows that hold it have ended at or before the
+watermark: the latest reading time of all earlier micro-batches, over all topic partitions, minus the
+lateness allowance. This stream reads the same feed, applies the same watermark to each micro-batch
+and stores what it drops. Start it with the source settings and the trigger of the statistics stream,
+so that both cut the feed into the same micro-batches.
 
-The "latest time seen before this record" is a running maximum along the log, computed in three
-levels so that no window group grows with the data: maxima per block of 2^16 offsets and per
-super-block of 2^32 offsets, a running maximum over the super-blocks of a partition, one over the
-blocks of a super-block and one over the rows of a block. Each group holds at most 2^16 rows (the
-super-block level holds one row per 2^32 offsets).
+Each micro-batch writes two folders named after its id, which a replay overwrites: the late readings,
+and the latest time up to then, the only thing that the next micro-batch needs to know.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from windvane.functions.messages import well_formed
 from windvane.operators.stats import duration_micros
-from windvane.plans.messages import READING_TOPICS, RECORD_KEY, readings
-from windvane.sources.tables import MESSAGES, read_table
+from windvane.streaming.sliding import RECORD_KEY, decoded_stream
 
-BLOCK_BITS = 16
+_LATEST = "latest_us BIGINT"
+_LATE = "topic STRING, partition INT, offset BIGINT, ts TIMESTAMP, dep STRING, temp DOUBLE, watermark TIMESTAMP, last_window_end TIMESTAMP"
 
 
-def with_latest_before(rows: DataFrame, group: list[str], order: str, value: str, bits: int = BLOCK_BITS) -> DataFrame:
-    """``rows`` plus ``_latest_before``: the maximum ``value`` over rows of the same group with a
-    smaller ``order`` (a non-negative integer such as a log offset)."""
-    leveled = rows.withColumn("_super", F.shiftright(F.col(order), 2 * bits)).withColumn(
-        "_block", F.shiftright(F.col(order), bits)
-    )
-    per_block = leveled.groupBy(*group, "_super", "_block").agg(F.max(value).alias("_block_max"))
-    per_super = per_block.groupBy(*group, "_super").agg(F.max("_block_max").alias("_super_max"))
+def late_readings(readings: DataFrame, watermark_us: int, length: str = "10 seconds", slide: str = "2 seconds") -> DataFrame:
+    """The rows of ``readings`` (ts, ...) whose windows have all ended at ``watermark_us``, with the
+    columns ``watermark`` and ``last_window_end``."""
+    length_us, slide_us = duration_micros(length), duration_micros(slide)
+    last_start = F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(slide_us))
+    return readings.select(
+        "*", F.timestamp_micros(F.lit(watermark_us)).alias("watermark"), F.timestamp_micros(last_start + length_us).alias("last_window_end")
+    ).where("last_window_end <= watermark")
 
-    def earlier(*keys: str) -> Window:
-        return Window.partitionBy(*keys[:-1]).orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, -1)
 
-    super_prefix = per_super.select(
-        *group, "_super", F.max("_super_max").over(earlier(*group, "_super")).alias("_before_super")
-    )
-    block_prefix = per_block.select(
-        *group, "_super", "_block", F.max("_block_max").over(earlier(*group, "_super", "_block")).alias("_before_block")
-    )
-    within = leveled.withColumn("_before_row", F.max(value).over(earlier(*group, "_super", "_block", order)))
-    joined = within.join(block_prefix, [*group, "_super", "_block"], "inner").join(
-        super_prefix, [*group, "_super"], "inner"
-    )
-    latest = F.greatest(F.col("_before_super"), F.col("_before_block"), F.col("_before_row"))
-    return joined.withColumn("_latest_before", latest).drop(
-        "_super", "_block", "_before_super", "_before_block", "_before_row"
-    )
-
-
-def late_readings(
+def start_late_report(
     messages: DataFrame,
-    allowance: str = "10 seconds",
+    folder: str,
+    checkpoint: str,
+    topics: str | Iterable[str] = ("meteo",),
+    allowance: str = "1 hour",
     length: str = "10 seconds",
     slide: str = "2 seconds",
-    topics: Iterable[str] = READING_TOPICS,
-) -> DataFrame:
-    """Distinct well-formed readings whose windows had all closed when they arrived.
-
-    Columns: ``topic, partition, offset, ts, dep, temp, watermark, last_window_end``.
-    """
-    allowance_us, length_us, slide_us = duration_micros(allowance), duration_micros(length), duration_micros(slide)
-    rows = readings(messages, topics).distinct()
-    rows = rows.withColumn("_ts_us", F.unix_micros("ts"))
-    timed = with_latest_before(rows, ["topic", "partition"], "offset", "_ts_us")
-    last_end = F.col("_ts_us") - F.pmod(F.col("_ts_us"), F.lit(slide_us)) + F.lit(length_us)
-    watermark = F.col("_latest_before") - F.lit(allowance_us)
-    late = timed.where(last_end <= watermark)
-    return late.select(
-        *RECORD_KEY,
-        "ts",
-        "dep",
-        "temp",
-        F.timestamp_micros(watermark).alias("watermark"),
-        F.timestamp_micros(last_end).alias("last_window_end"),
-    )
-
-
-def late_records_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return late_readings(read_table(spark, tables_dir, MESSAGES))
+    available_now: bool = False,
+    trigger: str | None = "2 seconds",
+) -> StreamingQuery:
+    """Start the report over the stream ``messages``; :func:`read_late_readings` reads ``folder``."""
+    allowance_us = duration_micros(allowance)
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        readings = well_formed(decoded_stream(batch, topics)).select(*RECORD_KEY, "ts", "dep", "temp").persist()
+        try:
+            before = spark.read.schema(_LATEST).parquet(f"{folder}/latest/batch-{batch_id - 1:012d}").first()[0] if batch_id else None
+            now = readings.agg(F.max(F.unix_micros("ts"))).first()[0]
+            watermark_us = max((before or 0) - allowance_us, 0)  # a watermark starts at the epoch
+            late = late_readings(readings, watermark_us, length, slide).distinct()
+            late.write.mode("overwrite").parquet(f"{folder}/late/batch-{batch_id:012d}")
+            latest = max((t for t in (before, now) if t is not None), default=None)
+            spark.createDataFrame([(latest,)], _LATEST).write.mode("overwrite").parquet(f"{folder}/latest/batch-{batch_id:012d}")
+        finally:
+            readings.unpersist()
+
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(emit)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif trigger:
+        writer = writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
+def read_late_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """All late readings stored under ``folder``: record position, ``ts, dep, temp, watermark,
+    last_window_end``. A copy that arrives late is listed even if the record itself was in time."""
+    return spark.read.schema(_LATE).option("recursiveFileLookup", "true").parquet(f"{folder}/late")

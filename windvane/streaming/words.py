@@ -28,11 +28,10 @@ def word_counts_stream(lines: DataFrame, batch: str = "1 second", allowance: str
 
 
 def print_preview(counts: DataFrame, rows: int = PREVIEW_ROWS) -> None:
-    """Print each batch's time and up to ``rows`` of its word counts. At most ``rows`` rows per batch
-    reach the driver, where they are put in order."""
-    shown = sorted(preview(counts, rows).collect(), key=lambda r: (r.batch_start, r.word))
+    """Print each batch's time and up to ``rows`` of its word counts, in order. The driver holds one
+    partition of them at a time, however many batches a backlog completes."""
     current = None
-    for row in shown:
+    for row in preview(counts, rows).orderBy("batch_start", "word").toLocalIterator():
         if row.batch_start != current:
             current = row.batch_start
             print("-------------------------------------------")
