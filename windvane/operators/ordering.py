@@ -26,6 +26,7 @@ def with_global_index(df: DataFrame, order: Sequence[str], name: str = "k") -> D
     sizes = dict(tagged.groupBy("_pid").count().collect())
     n_partitions = laid_out.rdd.getNumPartitions()
     counts = [sizes.get(pid, 0) for pid in range(n_partitions)]
-    offsets = [0, *accumulate(counts)][:n_partitions] or [0]
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_pid") + 1)
-    return tagged.withColumn(name, offset + F.col("_local")).drop("_pid", "_local")
+    offsets = list(enumerate([0, *accumulate(counts)][:n_partitions]))
+    # One row per partition, so the table fits on every executor.
+    starts = F.broadcast(df.sparkSession.createDataFrame(offsets, "_pid int, _start bigint"))
+    return tagged.join(starts, "_pid").withColumn(name, F.col("_start") + F.col("_local")).drop("_pid", "_local", "_start")
