@@ -17,7 +17,7 @@ from pyspark.sql.types import BinaryType, DoubleType
 from windvane.llm.arrays import SLICE_BYTES, SpanHashes, slices, utf8
 
 GRAM = 20
-WINDOW = 100
+WINDOW = 45
 
 _ENTRY = np.dtype([("hash", "<u4"), ("position", "<u4")])
 
