@@ -3,8 +3,9 @@
 Three patterns find assigned passwords and keys, cloud access keys and long hexadecimal strings.
 Other secrets follow no pattern but look random. For these, a window slides over every long string
 of letters, digits and key symbols. Its Shannon entropy comes from character counts that each step
-updates, and the windows above the limit of the string's character class form a finding. Strings on
-the allow-list, such as UUIDs and alphabets, are not reported.
+updates, and the windows above the limit of their own character class form a finding, so a key
+counts the same alone and behind a name or a path. Strings on the allow-list, such as UUIDs and
+alphabets, are not reported.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ KINDS = ("assign", "access", "hex", "entropy")
 
 WINDOW = 20
 #: Character classes from the narrowest, and the bits per character from which a window is random.
-CLASSES = ((re.compile(r"[0-9a-fA-F]+"), 3.2), (re.compile(r"[0-9A-Za-z]+"), 3.8), (re.compile(r"[0-9A-Za-z+/_=-]+"), 3.9))
+CLASSES = tuple((re.compile(f"[{letters}]{{{WINDOW},}}"), bits) for letters, bits in (("0-9a-fA-F", 3.2), ("0-9A-Za-z", 3.8), ("0-9A-Za-z+/_=-", 3.9)))
 #: Strings that look random but are no secrets: UUIDs, alphabets and digits in order, and samples.
 ALLOWED = (
     re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}", re.IGNORECASE),
@@ -39,7 +40,7 @@ ALLOWED = (
     re.compile(r"example|sample|placeholder|dummy", re.IGNORECASE),
 )
 
-_CANDIDATE = re.compile(r"[0-9A-Za-z+/_=-]{%d,}" % WINDOW)
+_CANDIDATE = CLASSES[-1][0]
 _NLOGN = [0.0, *(n * math.log2(n) for n in range(1, WINDOW + 1))]
 
 
@@ -64,6 +65,23 @@ def random_spans(text: str, limit: float) -> list[tuple[int, int]]:
     return spans
 
 
+def random_parts(string: str) -> list[tuple[int, int]]:
+    """The parts of ``string`` that look random, each stretch of a character class by its own limit."""
+    spans = []
+    for letters, bits in CLASSES:
+        for part in letters.finditer(string):
+            # Words without digits, and plain numbers, are no keys.
+            if re.search("[0-9]", part[0]) and re.search("[A-Za-z]", part[0]):
+                spans += [(start + part.start(), end + part.start()) for start, end in random_spans(part[0], bits)]
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
+        else:
+            merged.append((start, end))
+    return merged
+
+
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
     """Findings as (start, index of the kind, end) in order, in code points."""
     found = []
@@ -75,13 +93,9 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     known = list(found)
     for match in _CANDIDATE.finditer(text):
         string = match[0]
-        # Words without digits, and plain numbers, are no keys.
-        if string.isalpha() or not re.search("[0-9]", string) or not re.search("[A-Za-z]", string):
-            continue
         if any(allowed.search(string) for allowed in ALLOWED):
             continue
-        limit = next(bits for letters, bits in CLASSES if letters.fullmatch(string))
-        for start, end in random_spans(string, limit):
+        for start, end in random_parts(string):
             start, end = start + match.start(), end + match.start()
             if not any(start < b and a < end for a, _, b in known):
                 found.append((start, 3, end))
