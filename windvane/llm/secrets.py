@@ -4,8 +4,8 @@ Three patterns find assigned passwords and keys, cloud access keys and long hexa
 Other secrets follow no pattern but look random. For these, a window slides over every long string
 of letters, digits and key symbols. Its Shannon entropy comes from character counts that each step
 updates, and the windows above the limit of their own character class form a finding, so a key
-counts the same alone and behind a name or a path. Strings on the allow-list, such as UUIDs and
-alphabets, are not reported.
+counts the same alone and behind a name or a path. What is on the allow-list, such as UUIDs and
+alphabets, is not reported, but what stands beside it is.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ CLASSES = tuple((re.compile(f"[{letters}]{{{WINDOW},}}"), bits) for letters, bit
 #: Strings that look random but are no secrets: UUIDs, alphabets and digits in order, and samples.
 ALLOWED = (
     re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}", re.IGNORECASE),
-    re.compile(r"abcdefgh|ijklmnop|12345678|01234567", re.IGNORECASE),
+    re.compile(r"abcdefghi?j?k?l?m?n?o?p?q?r?s?t?u?v?w?x?y?z?|ijklmnopq?r?s?t?u?v?w?x?y?z?|12345678|01234567", re.IGNORECASE),
     re.compile(r"example|sample|placeholder|dummy", re.IGNORECASE),
 )
 
@@ -90,15 +90,15 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = list(found)
+    known = [(start, end) for start, _, end in found]
     for match in _CANDIDATE.finditer(text):
-        string = match[0]
-        if any(allowed.search(string) for allowed in ALLOWED):
-            continue
-        for start, end in random_parts(string):
-            start, end = start + match.start(), end + match.start()
-            if not any(start < b and a < end for a, _, b in known):
-                found.append((start, 3, end))
+        at, stop = match.span()
+        cuts = [(a, b) for a, b in known if a < stop and at < b]
+        cuts += [(at + m.start(), at + m.end()) for allowed in ALLOWED for m in allowed.finditer(match[0])]
+        # What is reported or allowed is cut out, and the rest on either side is judged by itself.
+        for a, b in [*sorted(cuts), (stop, stop)]:
+            found += [(at + start, 3, at + end) for start, end in random_parts(text[at:a])]
+            at = max(at, b)
     return sorted(found)
 
 
