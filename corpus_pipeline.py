@@ -16,6 +16,9 @@ from windvane.llm import bpe, mixing, near_duplicates, repeated_lines, toxicity
 from windvane.session import scratch_path
 from windvane.sources.tables import read_table
 
+#: Keys of repeated rows that are found by a broadcast; beyond that, by a shuffle.
+BROADCAST_KEYS = 1_000_000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is below the threshold, unchanged."""
@@ -33,16 +36,32 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cut.withColumn("n_chars", length).select(docs.columns)
 
 
+def drop_equal_rows(docs: DataFrame, key: str) -> DataFrame:
+    """``docs`` with one of each set of equal rows. Equal rows have the same ``key``, and few others do."""
+    several = docs.groupBy(key).count().where("count > 1").select(key).checkpoint()
+    n = several.count()
+    if not n:
+        return docs
+    several = F.broadcast(several) if n <= BROADCAST_KEYS else several
+    return docs.join(several, key, "left_anti").unionByName(docs.join(several, key, "left_semi").dropDuplicates())
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near-duplicates, and all others."""
-    repeated = near_duplicates.near_duplicates(docs).where("class_id != doc_id")
-    return docs.join(repeated.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest doc_id of each group of near-duplicates, and all others.
+
+    Of equal rows one stays. Documents without a doc_id come last in their group.
+    """
+    # A number from the whole row, above all usual doc_ids, stands for a missing one.
+    content = F.shiftrightunsigned(F.xxhash64(*docs.columns), 2) + F.lit(1 << 62)
+    keyed = drop_equal_rows(docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("bigint"), content)), "_key")
+    classes = near_duplicates.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    repeated = classes.where("class_id != doc_id").select(F.col("doc_id").alias("_key"))
+    return keyed.join(repeated, "_key", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them: a repeated document has several equal rows."""
-    taken = mixing.mix_sources(docs).where("times > 0").select("doc_id", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("_time"))
-    return docs.join(taken, "doc_id").select(docs.columns)
+    return mixing.take_mix(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ thresholds choose what is taken once more.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -93,31 +94,30 @@ def _threshold(pool: DataFrame, budgets: dict[str | None, int]) -> dict[str | No
     return {s: (low[s], taken[s]) for s in budgets}
 
 
-def mix_sources(documents: DataFrame, *, weights: tuple[float, ...] = WEIGHTS, seed: int = 7) -> DataFrame:
-    """How often the mix takes each document of ``documents`` (doc_id, source, text).
-
-    Returns doc_id, size (words), source_size (words of its source), target (words that the mix should
-    take from the source), times (how often it takes the document whole) and taken (size * times).
-    Null sources form one source, the last in order. Documents without words are taken as often as
-    the whole source. One row per source reaches the driver. Other columns are ignored.
-    """
-    spark = documents.sparkSession
-    sized = documents.select(
-        "doc_id",
+def _measures(seed: int) -> list[Column]:
+    """What the mix knows of a document: source, size and draw. Those without a doc_id draw by their text."""
+    drawn = F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
+    return [
         F.col("source").cast("string").alias("source"),
         word_count("text").alias("size"),
-        F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - _DRAW_BITS).alias("draw"),
-    ).checkpoint()
+        F.shiftrightunsigned(drawn, 64 - _DRAW_BITS).alias("draw"),
+    ]
+
+
+def _fit(sized: DataFrame, weights: tuple[float, ...]) -> Callable[[DataFrame], DataFrame]:
+    """Finds the thresholds for ``sized`` (source, size, draw). The result adds source_size, target and
+    times to any rows with these columns."""
+    spark = sized.sparkSession
     sizes = {row.source: row.words for row in sized.groupBy("source").agg(F.sum("size").alias("words")).collect()}
     target = targets(sizes, weights)
     whole = {s: min(int(target[s] // n), MOST_REPEATS) if n else 0 for s, n in sizes.items()}
     missing = {s: round(target[s] - whole[s] * n) for s, n in sizes.items()}
     chosen: dict[str | None, list[tuple[int, int]]] = {s: [] for s in sizes}
 
-    def again() -> DataFrame:
+    def again(documents: DataFrame) -> DataFrame:
         rows = [(s, sizes[s], target[s], whole[s], chosen[s]) for s in sizes]
         kind = "s string, source_size bigint, target double, whole int, thresholds array<struct<most:bigint,below:bigint>>"
-        plan = sized.join(_by_source(spark, rows, kind), F.col("source").eqNullSafe(F.col("s")))
+        plan = documents.join(_by_source(spark, rows, kind), F.col("source").eqNullSafe(F.col("s")))
         return plan.withColumn("more", F.exists("thresholds", lambda t: (F.col("size") <= t["most"]) & (F.col("draw") < t["below"])))
 
     for _ in range(MOST_THRESHOLDS):
@@ -125,13 +125,35 @@ def mix_sources(documents: DataFrame, *, weights: tuple[float, ...] = WEIGHTS, s
         if not budgets:
             break
         fitting = _by_source(spark, list(budgets.items()), "fits string, most bigint")
-        pool = again().where(~F.col("more") & (F.col("size") > 0)).join(fitting, F.col("source").eqNullSafe(F.col("fits"))).where(F.col("size") <= F.col("most"))
+        pool = again(sized).where(~F.col("more") & (F.col("size") > 0)).join(fitting, F.col("source").eqNullSafe(F.col("fits"))).where(F.col("size") <= F.col("most"))
         found = _threshold(pool.select("source", "size", "draw"), budgets)
         for s, (below, taken) in found.items():
             chosen[s].append((missing[s], below))
             missing[s] = missing[s] - taken if taken else 0  # nothing fits any more
-    times = F.col("whole") + F.col("more").cast("int")
-    return again().select("doc_id", "size", "source_size", "target", times.alias("times"), (F.col("size") * times).alias("taken"))
+    return lambda documents: again(documents).withColumn("times", F.col("whole") + F.col("more").cast("int"))
+
+
+def mix_sources(documents: DataFrame, *, weights: tuple[float, ...] = WEIGHTS, seed: int = 7) -> DataFrame:
+    """How often the mix takes each document of ``documents`` (doc_id, source, text).
+
+    Returns doc_id, size (words), source_size (words of its source), target (words that the mix should
+    take from the source), times (how often it takes the document whole) and taken (size * times).
+    Null sources form one source, the last in order. Documents without words are taken as often as
+    the whole source. One row per source reaches the driver. Other columns are ignored.
+    """
+    sized = documents.select("doc_id", *_measures(seed)).checkpoint()
+    taken = (F.col("size") * F.col("times")).alias("taken")
+    return _fit(sized, weights)(sized).select("doc_id", "size", "source_size", "target", "times", taken)
+
+
+def take_mix(documents: DataFrame, *, weights: tuple[float, ...] = WEIGHTS, seed: int = 7) -> DataFrame:
+    """The rows of ``documents`` as often as :func:`mix_sources` takes them, with all their columns.
+
+    The thresholds are applied to the rows themselves, so doc_ids may be null or repeated.
+    """
+    plan = _fit(documents.select(*_measures(seed)).checkpoint(), weights)
+    taken = plan(documents.select(F.struct("*").alias("row"), *_measures(seed))).where("times > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")
 
 
 def mix_sources_query(spark: SparkSession, tables_dir: str) -> DataFrame:
