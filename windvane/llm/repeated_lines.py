@@ -1,8 +1,9 @@
 """Removal of repeated passages by overlapping windows of three lines.
 
-Every three consecutive lines of a text form a window. A window that occurs anywhere in the corpus a
-second time is a repeat, and the lines that repeats cover go. The first occurrence in the order of
-doc_id and line stays, so each removed line has an earlier copy that stays.
+Every three consecutive lines of a text form a window, and a text of one or two lines is a window of
+its own. A window that occurs anywhere in the corpus a second time is a repeat, and the lines that
+repeats cover go. The first occurrence in the order of doc_id and line stays, so each removed line has
+an earlier copy that stays.
 
 All work is DataFrame functions. Windows are compared by a 128-bit hash, and the texts themselves
 move once, to meet the positions of their repeats.
@@ -51,7 +52,8 @@ def line_windows(documents: DataFrame) -> DataFrame:
         documents.where("text IS NOT NULL")
         .select("doc_id", F.transform(_lines("text"), hashed).alias("lines"))
         .select("doc_id", F.posexplode(threes).alias("line", "window"))
-        .where("window.whole AND window.filled")
+        # Only in texts of fewer than three lines is the first window not whole: it holds all their lines.
+        .where("(window.whole OR line = 0) AND window.filled")
         .select("doc_id", "line", "window.a", "window.b")
     )
 
@@ -70,8 +72,8 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` (doc_id, text, ...) without the lines that repeat an earlier passage.
 
     All rows and columns stay; ``text`` changes, and the new column ``lines_removed`` counts the lines
-    taken out. Texts that are null or have fewer than three lines stay as they are. A text whose
-    lines all went becomes empty. Rows need distinct doc_ids.
+    taken out. Null texts stay as they are. A text of one or two lines goes if an earlier text is the
+    same. A text whose lines all went becomes empty. Rows need distinct doc_ids.
     """
 
     def flags(start: Column, at: Column) -> Column:
@@ -85,7 +87,7 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     )
     kept = F.zip_with(_lines("text"), "_covered", lambda line, covered: F.when(~F.coalesce(covered, F.lit(False)), line))
     text = F.when(F.col("_covered").isNull(), F.col("text")).otherwise(F.array_join(F.filter(kept, lambda line: line.isNotNull()), "\n"))
-    removed = F.coalesce(F.size(F.filter("_covered", lambda covered: covered)), F.lit(0))
+    removed = F.least(F.size(F.filter("_covered", lambda covered: covered)), F.size(_lines("text")))
     return documents.join(repeats, documents["doc_id"] == F.col("_repeats_of"), "left").select(
         *(text.alias("text") if c == "text" else documents[c] for c in documents.columns),
         F.when(F.col("_covered").isNull(), 0).otherwise(removed).alias("lines_removed"),
