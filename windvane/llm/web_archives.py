@@ -38,6 +38,8 @@ from windvane.sources.tables import read_table
 PACKAGE_BYTES = 256 << 20
 #: Bytes of neighbouring records that are read at once; a longer record is read by itself.
 SPAN_BYTES = 8 << 20
+#: Spans that a task reads.
+TASK_SPANS = 4
 #: Repeated payloads that are looked up in a broadcast table; beyond that, in a shuffled one.
 BROADCAST_PAYLOADS = 500_000
 #: A payload that more than this share of the pages have is common. There are at most 1,000 of those.
@@ -353,7 +355,9 @@ def read_packages(packages: DataFrame, *, payloads: bool = True, span_bytes: int
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
     spans = packages.select("path").mapInArrow(locate, "path string, starts array<bigint>, lengths array<bigint>")
-    return spans.repartition(F.xxhash64("path", F.col("starts")[0])).mapInArrow(fetch, columns)
+    # Spans are short rows with much work behind them, so their number sets the number of tasks.
+    spans = spans.checkpoint()
+    return spans.repartition(max(1, spans.count() // TASK_SPANS)).mapInArrow(fetch, columns)
 
 
 def archived_pages(pages: DataFrame, folder: str, *, least_bytes: int = 0) -> DataFrame:
