@@ -1,7 +1,10 @@
 """Scan of the semicolon-separated export files."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from windvane.plans.export import department_lines, feed_messages
-from windvane.sources.delimited import scan_export
+from windvane.sources.delimited import read_export_files, scan_export
 
 # Made-up export files: column order differs, a byte-order mark, carriage returns, a quoted cell
 # holding ';', a short line, a blank line, a trailing ';' and a file without the accent.
@@ -62,14 +65,46 @@ def test_exact_department_filter_and_messages(spark):
     assert values[2] == '"Rhône,282.65"' and values[3] == '"Rhône,nan"' and values[8] == '"Rhône,nan"'
 
 
-def test_scan_of_files_on_disk(spark, tmp_path):
-    from windvane.sources.delimited import export_file_lines
+def _write(folder, name, lines):
+    (folder / name).parent.mkdir(exist_ok=True)
+    (folder / name).write_bytes(("\n".join(lines) + "\n").encode("utf-8"))
+
 
+def test_files_on_disk_equal_stored_lines(spark, tmp_path):
     for name, lines in FILES.items():
-        (tmp_path / name).write_bytes(("\n".join(lines) + "\n").encode("utf-8"))
-    from_files = export_file_lines(spark, str(tmp_path))
-    got = sorted((r.file_name, r.line_no, r.line) for r in from_files.collect())
-    want = sorted((name, i + 1, line) for name, lines in FILES.items() for i, line in enumerate(lines))
-    assert got == want
-    accepted = scan_export(from_files).accepted
-    assert accepted.count() == scan_export(_lines(spark)).accepted.count()
+        _write(tmp_path, name, lines)
+    files = read_export_files(spark, str(tmp_path))
+    want = sorted((r.file_name, r.line_no, r.line.lstrip("\ufeff")) for r in _lines(spark).collect())
+    assert sorted(tuple(r) for r in files.lines.collect()) == want
+    for kind in ("accepted", "rejected_files", "bad_lines"):
+        got, want = (sorted(map(str, getattr(scan, kind).collect())) for scan in (files.scan(), scan_export(_lines(spark))))
+        assert got == want
+
+
+def test_several_tasks_read_one_large_file(spark, tmp_path):
+    # Made-up lines of very different lengths, so that ranges end within lines; some lines are blank.
+    long = ["station;Température;department (name)"] + [f"{k};{k / 8};{'é' * (k % 97)}" if k % 13 else "" for k in range(6000)]
+    _write(tmp_path, "x/long.csv", long)
+    _write(tmp_path, "x/short.csv", FILES["b.csv"])
+    _write(tmp_path, "y/short.csv", FILES["a.csv"])
+    (tmp_path / "x" / "empty.csv").write_bytes(b"")
+    settings = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "1000"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        files = read_export_files(spark, [f"{tmp_path}/x", f"{tmp_path}/y"])
+        lines = files.lines.withColumn("task", F.spark_partition_id()).collect()
+        found = {}
+        for r in lines:
+            found.setdefault(r.file_name, {})[r.line_no] = r.line
+        assert len({r.task for r in lines if r.file_name == "long.csv"}) > 5
+        assert [found["long.csv"][k + 1] for k in range(len(long))] == long and len(found) == 3
+        assert sorted(map(len, found.values())) == sorted(map(len, (long, FILES["a.csv"], FILES["b.csv"])))
+        assert files.scan().accepted.count() == sum(map(bool, long[1:])) + 10
+        assert files.lines.where("file_name = 'long.csv' AND line_no = 4000").first().line == long[3999]
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")  # as if the cluster had changed
+        with pytest.raises(Exception, match="byte ranges"):
+            files.lines.collect()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windvane.functions.messages import NUMBER_TEXT
@@ -47,6 +47,12 @@ class ExportScan:
     bad_lines: DataFrame
     """``file_name, line_no, line, n_cells, n_header_cells``: lines with the wrong cell count."""
 
+    def store_rejects(self, folder: str) -> None:
+        """Write rejected files and bad lines to ``folder/files`` and ``folder/lines``. A batch that is
+        repeated writes the same folder again."""
+        self.rejected_files.write.mode("overwrite").parquet(f"{folder}/files")
+        self.bad_lines.write.mode("overwrite").parquet(f"{folder}/lines")
+
 
 def clean_line(line: Column, line_no: Column) -> Column:
     """The line without one trailing carriage return and, on line 1, without a byte-order mark."""
@@ -77,12 +83,17 @@ def _cell(cells: Column, position: Column) -> Column:
     return F.when(position > 0, F.get(cells, position - 1))
 
 
-def scan_export(lines: DataFrame) -> ExportScan:
-    """Parse export lines into typed observation rows, bound by header name."""
-    cleaned = lines.select(
-        "file_name", "line_no", "line", clean_line(F.col("line"), F.col("line_no")).alias("_text")
-    )
-    headers = cleaned.where(F.col("line_no") == 1).select(
+def _cleaned(lines: DataFrame) -> DataFrame:
+    return lines.select("file_name", "line_no", "line", clean_line(F.col("line"), F.col("line_no")).alias("_text"))
+
+
+def scan_export(lines: DataFrame, headers: DataFrame | None = None) -> ExportScan:
+    """Parse export lines into typed observation rows, bound by header name.
+
+    ``headers`` holds the first line of each file, if the caller has those apart.
+    """
+    cleaned = _cleaned(lines)
+    headers = (cleaned if headers is None else _cleaned(headers)).where(F.col("line_no") == 1).select(
         "file_name", split_cells(F.col("_text")).alias("_header")
     )
     positions = headers.select(
@@ -102,7 +113,7 @@ def scan_export(lines: DataFrame) -> ExportScan:
     )
     usable = positions.where((F.col("_p_dep") > 0) & (F.col("_p_temp") > 0))
 
-    data = cleaned.where((F.col("line_no") > 1) & (F.col("_text") != "")).select(
+    data = cleaned.where((F.col("line_no") > 1) & (F.btrim("_text", F.lit(" \t")) != "")).select(
         "file_name", "line_no", "line", split_cells(F.col("_text")).alias("_cells")
     )
     bound = data.join(usable, "file_name", "inner").withColumn("_n_cells", F.size("_cells"))
@@ -130,15 +141,58 @@ def scan_export(lines: DataFrame) -> ExportScan:
     return ExportScan(accepted=accepted, rejected_files=rejected_files, bad_lines=bad_lines)
 
 
-def export_file_lines(spark, path: str) -> DataFrame:
-    """``file_name, line_no, line`` from ``;``-separated export files on disk (a folder or a glob).
+@dataclass(frozen=True)
+class ExportFiles:
+    """Export files on disk, as :func:`read_export_files` finds them."""
+
+    lines: DataFrame
+    """``file_name, line_no, line``: every line, numbered from 1 in its file."""
+    headers: DataFrame
+    """``file_name, line_no, line``: the first line of every file."""
 
-    Each file is read whole (export files hold a few thousand lines) and split at newlines; line
-    numbers start at 1, and the empty piece after a final newline is not a line.
+    def scan(self) -> ExportScan:
+        return scan_export(self.lines, self.headers)
+
+
+def read_export_files(spark: SparkSession, paths: str | list[str]) -> ExportFiles:
+    """Read ``;``-separated export files (folders, files or globs), large ones by several tasks each.
+
+    Spark cuts every file into byte ranges. A first pass counts the lines of each range and keeps the
+    header of each file; it leaves one row per range. Running totals of those counts number the lines of
+    the second pass. Both passes need the same ranges. These depend on the number of cores, so a job
+    whose cluster changed size in between stops with an error instead of numbering lines wrongly;
+    ``spark.sql.files.minPartitionNum`` fixes the ranges.
+
+    Files are named by their last path part, or by the whole path where several share that part. A
+    byte-order mark at the start of a file is no part of its first line.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("_text")
+    rows = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("_name"),
+        F.col("_metadata.file_block_start").alias("_range"),
+        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("_id"),
+    )
+    ranges = (
+        rows.groupBy("_path", "_name", "_range")
+        .agg(F.min("_id").alias("_first"), F.count("*").alias("_n"), F.min_by(F.when(F.col("_range") == 0, F.col("line")), "_id").alias("_header"))
+        .checkpoint()
+    )
+    earlier = Window.partitionBy("_path").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    same_name = Window.partitionBy("_name")
+    numbered = ranges.select(
+        "_path",
+        "_range",
+        "_first",
+        "_n",
+        "_header",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        F.when(F.min("_path").over(same_name) == F.max("_path").over(same_name), F.col("_name")).otherwise(F.col("_path")).alias("file_name"),
+    )
+    position = F.col("_id") - F.col("_first")
+    checked = F.when(position.between(0, F.col("_n") - 1), F.col("_before") + position + 1).otherwise(
+        F.raise_error(F.lit("the byte ranges of the export files changed while they were read; set spark.sql.files.minPartitionNum")).cast("bigint")
     )
-    body = F.regexp_replace(F.col("_text"), "\n\\z", "")
-    lines = files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"))
-    return lines.select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
+    lines = rows.drop("_name").join(numbered.drop("_header"), ["_path", "_range"], "left").select("file_name", checked.alias("line_no"), "line")
+    headers = numbered.where("_range = 0").select("file_name", F.lit(1).cast("bigint").alias("line_no"), F.col("_header").alias("line"))
+    return ExportFiles(lines, headers)
