@@ -11,6 +11,7 @@ from windvane.sources.delimited import scan_export
 from windvane.sources.streams import EXPORT_LINE_SCHEMA, LINE_SCHEMA, MESSAGE_SCHEMA, file_stream
 from windvane.streaming.feed import folder_publisher, start_feed_export
 from windvane.streaming.ingest import read_readings, start_ingest
+from windvane.streaming.runs import feed_runs_stream, read_feed_runs, start_feed_runs
 from windvane.streaming.late import read_late_readings, start_late_report
 from windvane.streaming.sliding import sliding_stats_stream, start_quarantine, start_sliding_stats
 from windvane.streaming.words import start_word_counts, word_counts_stream
@@ -75,6 +76,23 @@ def test_late_reading_counts_in_its_open_windows(spark):
     assert len(found) == len(starts) and {r.temp_avg for r in found} == {290.0}
 
 
+def test_feed_runs_join_across_late_readings(spark):
+    folder = tempfile.mkdtemp()
+    source, out = f"{folder}/in", f"{folder}/out"
+    # Made-up messages: the late reading at 18 s joins the runs around it, and the last one ends the feed.
+    files = [
+        [_message(0, 0, '"A,280.0"'), _message(1, 10, '"A,nan"'), _message(2, 28, '"A,1.0"'), _message(3, 41, '"A,1.0"'), _message(4, 5, '"B,x"')],
+        [_message(5, 18, '"A,281.0"')] * 3 + [_message(6, 60, '"B,1.0"')],
+        [_message(7, 90000, '"Z,1.0"')],
+    ]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{source}/{i}")
+        runs = feed_runs_stream(file_stream(spark, f"{source}/*", MESSAGE_SCHEMA))
+        _run(start_feed_runs(runs, out, f"{folder}/checkpoint", available_now=True))
+    found = {(r.dep, (r.run_start.minute * 60 + r.run_start.second), r.run_end.minute * 60 + r.run_end.second, r.n_readings, r.n_missing) for r in read_feed_runs(spark, out).collect()}
+    assert found == {("A", 0, 28, 4, 1), ("A", 41, 41, 1, 0), ("B", 60, 60, 1, 0)}
+
+
 def test_late_report_holds_the_readings_that_are_in_no_window(spark):
     folder = tempfile.mkdtemp()
     source = f"{folder}/in"

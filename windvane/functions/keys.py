@@ -2,7 +2,7 @@
 
 The feeder can clean department names before choosing one: trim white space, remove spaces and
 apostrophes, normalise to NFKC and drop non-ASCII characters, in that order. Every step but NFKC is
-a JVM built-in. NFKC has no Spark built-in, so it is an Arrow-batched pandas UDF that normalises
+a JVM built-in. NFKC has no Spark built-in, so it is an Arrow UDF that normalises
 each distinct value of a batch once; callers apply it after aggregating, to distinct keys only.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import unicodedata
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,11 +30,11 @@ def strip_spaces_and_apostrophes(name: Column) -> Column:
     return F.translate(name, " '", "")
 
 
-@F.pandas_udf(T.StringType())
-def _nfkc(names: pd.Series) -> pd.Series:
-    distinct = names.dropna().unique()
-    mapping = {name: unicodedata.normalize("NFKC", name) for name in distinct}
-    return names.map(mapping)
+@F.arrow_udf(T.StringType())
+def _nfkc(names: pa.Array) -> pa.Array:
+    coded = names.dictionary_encode()
+    normal = [unicodedata.normalize("NFKC", name) for name in coded.dictionary.to_pylist()]
+    return pa.array(normal, pa.string()).take(coded.indices)
 
 
 def nfkc(name: Column) -> Column:
