@@ -1,6 +1,9 @@
 """Options of the Kafka source and sink (no broker is reachable in tests)."""
 
-from windvane.sinks.kafka import kafka_sink_options, keyless_records
+from pyspark.sql import functions as F
+
+from windvane.sinks.kafka import kafka_sink_options
+from windvane.sinks.publishers import topic_records
 from windvane.sources.streams import kafka_options, topic_list
 
 
@@ -22,7 +25,16 @@ def test_kafka_source_options():
 
 def test_kafka_sink_records(spark):
     assert kafka_sink_options("b:9092", "meteo") == {"kafka.bootstrap.servers": "b:9092", "topic": "meteo"}
-    df = spark.createDataFrame([("f", 2, '"A,1.0"'), ("f", 1, '"Rhône,nan"')], "file_name STRING, line_no INT, value STRING")
-    rows = keyless_records(df.coalesce(1), ["file_name", "line_no"]).collect()
-    assert [r.value for r in rows] == ['"Rhône,nan"'.encode("utf-8"), b'"A,1.0"']
-    assert keyless_records(df).columns == ["value"]
+    # Made-up messages of many files, in no order.
+    rows = [(f"f{k % 40}", k, f"{k % 40}:{k}") for k in range(4000)]
+    messages = spark.createDataFrame(rows, "file_name STRING, line_no INT, value STRING").orderBy(F.rand(1)).repartition(7)
+    assert topic_records(messages).columns == ["value"]
+    records = topic_records(messages, partitions=3).select("*", F.spark_partition_id().alias("task"), F.monotonically_increasing_id().alias("at"))
+    places, last = {}, {}
+    for r in records.orderBy("at").collect():
+        name, line = r.value.decode().split(":")
+        places.setdefault(name, set()).add((r.task, r.partition))
+        assert last.get(name, -1) < int(line)
+        last[name] = int(line)
+    assert len(places) == 40 and all(len(p) == 1 for p in places.values())
+    assert {partition for p in places.values() for _, partition in p} == {0, 1, 2}

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from windvane.plans.export import department_lines, feed_messages
 from windvane.sinks.files import read_result_csv
+from windvane.sinks.publishers import folder_publisher
 from windvane.sources.delimited import scan_export
 from windvane.sources.streams import EXPORT_LINE_SCHEMA, LINE_SCHEMA, MESSAGE_SCHEMA, file_stream
-from windvane.streaming.feed import folder_publisher, start_feed_export
+from windvane.streaming.feed import start_feed_export
+from windvane.streaming import ingest
 from windvane.streaming.ingest import read_readings, start_ingest
 from windvane.streaming.runs import feed_runs_stream, read_feed_runs, start_feed_runs
 from windvane.streaming.late import read_late_readings, start_late_report
@@ -157,6 +159,26 @@ def test_ingest_ignores_redelivered_records(spark):
     assert [r.offset for r in spark.read.parquet(quarantine).collect()] == [1]
 
 
+def test_ingest_touches_only_the_blocks_of_its_batch(spark, monkeypatch):
+    folder = tempfile.mkdtemp()
+    monkeypatch.setattr(ingest, "BLOCK_OFFSETS", 10)
+    listed = []
+    read = ingest.read_stored
+    monkeypatch.setattr(ingest, "read_stored", lambda spark, path, columns: listed.append(path) or read(spark, path, columns))
+
+    def batch(*offsets):
+        listed.clear()
+        rows = spark.createDataFrame([_message(k, k, f'"A,{k}.0"') for k in offsets], MESSAGE_SCHEMA)
+        ingest.ingest_batch(rows, f"{folder}/readings", f"{folder}/quarantine", "meteo")
+
+    batch(*range(30))
+    batch(5, 31, 32)
+    assert sorted(listed) == [f"{folder}/readings/topic=meteo/partition=0/block={b}" for b in (0, 3)]
+    batch(29, 30)
+    found = sorted(r.offset for r in read_readings(spark, f"{folder}/readings").collect())
+    assert found == list(range(33))
+
+
 def test_stream_feed_export_equals_batch(spark):
     folder = tempfile.mkdtemp()
     source, outbox, checkpoint = f"{folder}/in", f"{folder}/outbox", f"{folder}/checkpoint"

@@ -16,11 +16,11 @@ from windvane.functions import decode_payload, json_string_literal
 from windvane.operators.ordering import with_global_index
 from windvane.operators.sampling import pick_one, rows_of_key
 from windvane.operators.stats import keyed_stats, sliding_stats
-from windvane.sinks.kafka import publish_messages
+from windvane.session import scratch_path
+from windvane.sinks.publishers import Publisher, folder_publisher, read_published
 from windvane.sources.delimited import ExportScan, scan_export
 from windvane.sources.tables import EXPORT_LINES, read_table
 
-DEFAULT_TOPIC = "meteo"
 DEFAULT_SEED = 42
 # The replayed feed starts at this instant and sends one reading per second.
 REPLAY_START = datetime(2021, 3, 15, 6, 0, 0, tzinfo=timezone.utc)
@@ -51,10 +51,13 @@ def feed_export(scan: ExportScan, department: str | DataFrame | None = None, see
     return feed_messages(department_lines(scan.accepted, key))
 
 
-def publish_feed(messages: DataFrame, brokers: str, topic: str = DEFAULT_TOPIC) -> None:
-    """Send the feed's values as keyless records to ``topic``, in file and line order per task."""
-    ordered = messages.repartitionByRange("file_name", "line_no")
-    publish_messages(ordered, brokers, topic, order=["file_name", "line_no"])
+def send_feed(
+    scan: ExportScan, publish: Publisher, rejects: str, department: str | DataFrame | None = None, seed: int = DEFAULT_SEED, batch_id: int = 0
+) -> None:
+    """Publish the feed of one department, each file's lines in order, and store what cannot be read under
+    ``rejects``."""
+    publish(feed_export(scan, department, seed), batch_id)
+    scan.store_rejects(rejects)
 
 
 def department_stats(accepted: DataFrame) -> DataFrame:
@@ -80,7 +83,10 @@ def _scan(spark: SparkSession, tables_dir: str) -> ExportScan:
 
 
 def delimited_scan_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _scan(spark, tables_dir).accepted
+    """The accepted lines. Rejected files and bad lines are stored in the shared scratch folder."""
+    scan = _scan(spark, tables_dir)
+    scan.store_rejects(scratch_path(spark, "export-rejects"))
+    return scan.accepted
 
 
 def random_department_pick_query(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -98,7 +104,10 @@ def department_lines_query(
 def feed_export_query(
     spark: SparkSession, tables_dir: str, department: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    return feed_export(_scan(spark, tables_dir), department, seed)
+    """The messages that the feeder sends, read back from the folder that it publishes to here."""
+    sent = scratch_path(spark, "feed")
+    send_feed(_scan(spark, tables_dir), folder_publisher(sent), f"{sent}-rejects", department, seed)
+    return read_published(spark, sent)
 
 
 def export_department_stats_query(spark: SparkSession, tables_dir: str) -> DataFrame:

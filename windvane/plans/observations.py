@@ -23,7 +23,8 @@ from windvane.functions import (
 from windvane.operators.sampling import pick_one, rows_of_key
 from windvane.plans.messages import NUMBER_TEXT_SQL
 from windvane.operators.stats import finished_stats, keyed_partials, merged_partials, sliding_stats
-from windvane.sinks.kafka import publish_messages
+from windvane.session import scratch_path
+from windvane.sinks.publishers import folder_publisher, read_published
 from windvane.sources.tables import OBSERVATIONS, read_table
 
 
@@ -126,11 +127,6 @@ def feed_export(
     return encode_readings(rows_of_key(observations, "department_name", key))
 
 
-def publish_feed(messages: DataFrame, brokers: str, topic: str = "meteo") -> None:
-    """Send the encoded values as keyless records to ``topic``."""
-    publish_messages(messages, brokers, topic)
-
-
 # Queries over a tables folder.
 
 
@@ -161,7 +157,10 @@ def cleaned_department_stats_query(spark: SparkSession, tables_dir: str) -> Data
 def observation_feed_export_query(
     spark: SparkSession, tables_dir: str, department: str | None = None, seed: int = 42
 ) -> DataFrame:
-    return feed_export(_observations(spark, tables_dir), department, seed)
+    """The messages that the feeder sends, read back from the folder that it publishes to here."""
+    sent = scratch_path(spark, "feed")
+    folder_publisher(sent, "station_id", "obs_time")(feed_export(_observations(spark, tables_dir), department, seed), 0)
+    return read_published(spark, sent)
 
 
 def trim_keys_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,26 +1,8 @@
-"""Kafka sink: message values published as keyless records to one topic.
-
-Needs the Kafka connector on the classpath. Records of one task are sent in the order of the rows
-given; keyless records are spread over the topic's partitions by the producer.
-"""
+"""Options of the Kafka sink, which needs the Kafka connector on the classpath."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 
 def kafka_sink_options(brokers: str, topic: str) -> dict[str, str]:
     """Writer options of the Kafka sink for one topic."""
     return {"kafka.bootstrap.servers": brokers, "topic": topic}
-
-
-def keyless_records(messages: DataFrame, order: list[str] | None = None) -> DataFrame:
-    """The ``value`` column as UTF-8 bytes, sorted by ``order`` within each task."""
-    rows = messages.sortWithinPartitions(*order) if order else messages
-    return rows.select(F.col("value").cast("binary").alias("value"))
-
-
-def publish_messages(messages: DataFrame, brokers: str, topic: str, order: list[str] | None = None) -> None:
-    """Send each row's ``value`` as a keyless record to ``topic`` (batch write, at least once)."""
-    keyless_records(messages, order).write.format("kafka").options(**kafka_sink_options(brokers, topic)).save()

@@ -1,57 +1,23 @@
-"""Continuous feed export: publish one department's readings as export files arrive.
+"""The feeder: publish one department's readings from export files, once or as files arrive.
 
-Export files arrive whole in a folder, so every micro-batch holds complete files and each is bound
-by its own header. A micro-batch is scanned like the batch export (rejected files and bad lines set
-aside), the department's lines are encoded as message values, and the values are handed to a
-publisher. The default publisher writes the batch's messages to a Kafka topic; delivery is at least
-once, since a batch replayed after a restart is published again.
+Export files arrive whole, so every micro-batch holds complete files and each is bound by its own
+header. A micro-batch is scanned like the batch export. The department's lines are encoded as message
+values and handed to a publisher, which keeps each file's lines in order; rejected files and bad lines
+are stored. Delivery is at least once, since a batch repeated after a restart is published again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from windvane.plans.export import DEFAULT_TOPIC, department_lines, feed_messages
-from windvane.sinks.kafka import publish_messages
-from windvane.sources.delimited import scan_export
-
-Publisher = Callable[[DataFrame, int], None]
-
-
-def kafka_publisher(brokers: str, topic: str = DEFAULT_TOPIC) -> Publisher:
-    """Send each message value UTF-8 encoded as a keyless record to ``topic``, in file and line order
-    within each task."""
-
-    def publish(messages: DataFrame, batch_id: int) -> None:
-        publish_messages(messages, brokers, topic, order=["file_name", "line_no"])
-
-    return publish
-
-
-def folder_publisher(folder: str) -> Publisher:
-    """Write each batch's messages with their origin to ``folder/batch-<id>`` (an outbox)."""
-
-    def publish(messages: DataFrame, batch_id: int) -> None:
-        messages.write.mode("overwrite").parquet(f"{folder}/batch-{batch_id:012d}")
-
-    return publish
-
-
-def export_batch(lines: DataFrame, department: str, publish: Publisher, batch_id: int, rejects: str) -> None:
-    """Scan one micro-batch of export lines, publish the department's messages and store rejected files
-    and bad lines under ``rejects``."""
-    scan = scan_export(lines)
-    messages = feed_messages(department_lines(scan.accepted, department))
-    publish(messages, batch_id)
-    scan.rejected_files.write.mode("overwrite").parquet(f"{rejects}/files/batch-{batch_id:012d}")
-    scan.bad_lines.write.mode("overwrite").parquet(f"{rejects}/lines/batch-{batch_id:012d}")
+from windvane.plans.export import send_feed
+from windvane.sinks.publishers import Publisher
+from windvane.streaming.exports import scan_arrived
 
 
 def start_feed_export(
-    lines: DataFrame,
+    arrivals: DataFrame,
     department: str,
     publish: Publisher,
     checkpoint: str,
@@ -59,13 +25,17 @@ def start_feed_export(
     available_now: bool = False,
     trigger: str | None = "1 second",
 ) -> StreamingQuery:
-    """Start publishing ``department``'s readings from a stream of export lines. Files and lines that
-    cannot be read go to the folder ``rejects``."""
+    """Start publishing ``department``'s readings from a stream of export lines or of arriving files.
+    Files and lines that cannot be read go to the folder ``rejects``, batch by batch."""
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        export_batch(batch, department, publish, batch_id, rejects)
+        batch.persist()  # the scan reads the batch several times
+        try:
+            send_feed(scan_arrived(batch), publish, f"{rejects}/batch-{batch_id:012d}", department, batch_id=batch_id)
+        finally:
+            batch.unpersist()
 
-    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(emit)
+    writer = arrivals.writeStream.option("checkpointLocation", checkpoint).foreachBatch(emit)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif trigger:

@@ -2,18 +2,17 @@
 
 Every micro-batch is decoded; well-formed records are upserted into the readings table and
 malformed ones into a quarantine table, both keyed by (topic, partition, offset). The upsert is an
-anti-join against the rows already stored: because offsets rise in send order, a redelivered
-record lies inside the offset range of its batch, so only that slice of the table is read (the
-table is partitioned by topic and partition, and the offset range is pushed into the scan). A batch
+anti-join against the rows already stored. The tables lie in folders by topic, partition and block of
+offsets. A redelivered record lies in the block of its first delivery, so a batch lists and reads only
+the folders of its own blocks, however long the table has grown, and adds one file to each. A batch
 replayed after a restart finds its own rows already stored and adds nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
@@ -23,6 +22,9 @@ from windvane.sources.streams import RECORD_KEY as MESSAGE_RECORD_KEY
 from windvane.sources.streams import topic_list
 
 RECORD_KEY = list(MESSAGE_RECORD_KEY)
+#: Offsets of one topic partition that share a folder.
+BLOCK_OFFSETS = 1_000_000
+_FOLDERS = ["topic", "partition", "block"]
 READING_COLUMNS = ["topic", "partition", "offset", "ts", "dep", "temp"]
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "ts", "raw_value"]
 _TYPES = {"topic": "string", "partition": "int", "offset": "bigint", "ts": "timestamp", "dep": "string", "temp": "double", "raw_value": "binary"}
@@ -49,27 +51,21 @@ def read_stored(spark: SparkSession, path: str, columns: list[str]) -> DataFrame
         return None
 
 
-def _in_ranges(ranges: list) -> Column:
-    conditions = [
-        (F.col("topic") == r["topic"])
-        & (F.col("partition") == r["partition"])
-        & F.col("offset").between(r["low"], r["high"])
-        for r in ranges
-    ]
-    return reduce(lambda a, b: a | b, conditions)
-
-
 def upsert(rows: DataFrame, path: str, columns: list[str]) -> None:
     """Append the rows of ``rows`` whose record key is not stored at ``path`` yet."""
     spark = rows.sparkSession
-    ranges = (
-        rows.groupBy("topic", "partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high")).collect()
-    )
-    if not ranges:
+    rows = rows.withColumn("block", F.floor(F.col("offset") / BLOCK_OFFSETS))
+    blocks = rows.select(*_FOLDERS).distinct().collect()
+    if not blocks:
         return
-    stored = read_stored(spark, path, RECORD_KEY)
-    fresh = rows if stored is None else rows.join(stored.where(_in_ranges(ranges)), RECORD_KEY, "left_anti")
-    fresh.select(*columns).write.mode("append").partitionBy("topic", "partition").parquet(path)
+    folders = ["/".join([path, *(f"{name}={block[name]}" for name in _FOLDERS)]) for block in blocks]
+    folders = [f for f in folders if read_stored(spark, f, ["offset"]) is not None]
+    fresh = rows
+    if folders:
+        stored = spark.read.schema("topic STRING, partition INT, offset BIGINT").option("basePath", path).parquet(*folders)
+        fresh = rows.join(stored.select(*RECORD_KEY), RECORD_KEY, "left_anti")
+    # All new rows of a block go to one file, so a block has as many files as batches touched it.
+    fresh.select(*columns, "block").repartition(*_FOLDERS).write.mode("append").partitionBy(*_FOLDERS).parquet(path)
 
 
 def ingest_batch(batch: DataFrame, readings_path: str, quarantine_path: str, topics: str | Iterable[str]) -> None:
