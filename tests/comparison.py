@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -41,6 +42,8 @@ def _normal(value):
         return ("ts", value.tz_convert("UTC").tz_localize(None) if value.tzinfo else value)
     if value is pd.NaT:
         return ("null",)
+    if isinstance(value, datetime.date):
+        return ("ts", pd.Timestamp(value))
     try:
         if pd.isna(value):
             return ("null",)

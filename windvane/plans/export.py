@@ -122,7 +122,7 @@ def export_replay_sliding_stats_query(
 
 # Equivalent SQL (DuckDB dialect) over the stored tables, stating what each query returns.
 
-_EXPORT_CELLS_SQL = r"""
+ACCEPTED_LINES_SQL = r"""
 cleaned AS (
     SELECT file_name, line_no,
            CASE WHEN line_no = 1 THEN regexp_replace(regexp_replace(line, '\r$', ''), '^\x{FEFF}', '')
@@ -155,10 +155,10 @@ accepted AS (
       AND h.p_temp IS NOT NULL AND h.p_temp > 0 AND len(s.cells) = h.n_header
 )"""
 
-DELIMITED_SCAN_SQL = f"WITH {_EXPORT_CELLS_SQL} SELECT * FROM accepted"
+DELIMITED_SCAN_SQL = f"WITH {ACCEPTED_LINES_SQL} SELECT * FROM accepted"
 
 EXPORT_DEPARTMENT_STATS_SQL = f"""
-WITH {_EXPORT_CELLS_SQL}
+WITH {ACCEPTED_LINES_SQL}
 SELECT dep, count(temp) AS n_readings, min(temp) AS temp_min, max(temp) AS temp_max, avg(temp) AS temp_avg
 FROM accepted WHERE dep IS NOT NULL GROUP BY dep
 """
