@@ -83,16 +83,19 @@ def fingerprint(text: str | Column, gram: int = GRAM, window: int = WINDOW) -> C
     return fingerprints(text)
 
 
+def shared_part(left: np.ndarray, right: np.ndarray) -> float:
+    """Jaccard similarity of the hashes of two fingerprints from :func:`winnow`; 1 for two empty ones."""
+    a, b = np.unique(left["hash"]), np.unique(right["hash"])
+    both = len(a) + len(b) - len(np.unique(np.concatenate([a, b])))
+    return both / (len(a) + len(b) - both) if len(a) + len(b) else 1.0
+
+
 def likeness(left: str | Column, right: str | Column) -> Column:
-    """Jaccard similarity of the hashes of two fingerprint columns; 1 for two empty ones."""
+    """:func:`shared_part` of two fingerprint columns; null counts as empty."""
 
     @F.arrow_udf(DoubleType())
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for a, b in zip(left, right):
-            a, b = (np.unique(np.frombuffer(x.as_py() or b"", _ENTRY)["hash"]) for x in (a, b))
-            both = len(a) + len(b) - len(np.unique(np.concatenate([a, b])))
-            out.append(both / (len(a) + len(b) - both) if len(a) + len(b) else 1.0)
-        return pa.array(out, pa.float64())
+        sides = ([np.frombuffer(x.as_py() or b"", _ENTRY) for x in side] for side in (left, right))
+        return pa.array([shared_part(a, b) for a, b in zip(*sides)], pa.float64())
 
     return compare(left, right)
