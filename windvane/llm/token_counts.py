@@ -94,9 +94,9 @@ def count_section_tokens(
                     ends = np.cumsum(sizes[np.array(encoded.ids, np.int64)])
                     chars = np.concatenate([[0], np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)])
                     found.append((np.arange(len(spans)), chars[spans[:, 0]], chars[spans[:, 1]], assign(ends, spans, rule)))
-                ids = np.repeat(batch.column("doc_id").to_numpy(), [len(f[0]) for f in found])
+                ids = batch.column("doc_id").take(pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found])))
                 columns = [pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*found)]
-                yield pa.RecordBatch.from_arrays([pa.array(ids), *columns], ["doc_id", "section", "start", "end", "n_tokens"])
+                yield pa.RecordBatch.from_arrays([ids, *columns], ["doc_id", "section", "start", "end", "n_tokens"])
 
     columns = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     return columns.mapInArrow(run, "doc_id bigint, section bigint, start bigint, end bigint, n_tokens bigint")
