@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +65,17 @@ def random_spans(text: str, limit: float) -> list[tuple[int, int]]:
     return spans
 
 
+def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The places that ``spans`` cover, as spans in order that neither overlap nor touch."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
+
+
 def random_parts(string: str) -> list[tuple[int, int]]:
     """The parts of ``string`` that look random, each stretch of a character class by its own limit."""
     spans = []
@@ -73,13 +84,7 @@ def random_parts(string: str) -> list[tuple[int, int]]:
             # Words without digits, and plain numbers, are no keys.
             if re.search("[0-9]", part[0]) and re.search("[A-Za-z]", part[0]):
                 spans += [(start + part.start(), end + part.start()) for start, end in random_spans(part[0], bits)]
-    merged: list[tuple[int, int]] = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
-        else:
-            merged.append((start, end))
-    return merged
+    return merged(spans)
 
 
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
@@ -90,10 +95,15 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = [(start, end) for start, _, end in found]
+    known, next_known = merged((start, end) for start, _, end in found), 0
     for match in _CANDIDATE.finditer(text):
         at, stop = match.span()
-        cuts = [(a, b) for a, b in known if a < stop and at < b]
+        while next_known < len(known) and known[next_known][1] <= at:
+            next_known += 1
+        past = next_known
+        while past < len(known) and known[past][0] < stop:
+            past += 1
+        cuts = known[next_known:past]
         cuts += [(at + m.start(), at + m.end()) for allowed in ALLOWED for m in allowed.finditer(match[0])]
         # What is reported or allowed is cut out, and the rest on either side is judged by itself.
         for a, b in [*sorted(cuts), (stop, stop)]:
