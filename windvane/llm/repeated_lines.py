@@ -19,15 +19,16 @@ from windvane.sources.tables import read_table
 WINDOW_LINES = 3
 
 
-def _lines(text: str) -> Column:
+def _lines(text: str | Column) -> Column:
     return F.split(text, "\n")
 
 
 def line_windows(documents: DataFrame) -> DataFrame:
-    """All windows of the texts of ``documents`` (doc_id, text): rows (doc_id, line, a, b).
+    """All windows of the texts of ``documents`` (doc_id, text): rows (doc_id, version, line, a, b).
 
-    ``line`` counts from 0 and names the window's first line; ``a`` and ``b`` are its hash. White
-    space around a line makes no difference. Windows of blank lines are left out.
+    ``version`` is a hash of the text, which tells apart different texts under one doc_id. ``line`` counts
+    from 0 and names the window's first line; ``a`` and ``b`` are its hash. White space around a line
+    makes no difference. Windows of blank lines are left out.
     """
 
     def hashed(line: Column) -> Column:
@@ -50,30 +51,32 @@ def line_windows(documents: DataFrame) -> DataFrame:
     )
     return (
         documents.where("text IS NOT NULL")
-        .select("doc_id", F.transform(_lines("text"), hashed).alias("lines"))
-        .select("doc_id", F.posexplode(threes).alias("line", "window"))
+        .select("doc_id", F.xxhash64("text").alias("version"), F.transform(_lines("text"), hashed).alias("lines"))
+        .select("doc_id", "version", F.posexplode(threes).alias("line", "window"))
         # Only in texts of fewer than three lines is the first window not whole: it holds all their lines.
         .where("(window.whole OR line = 0) AND window.filled")
-        .select("doc_id", "line", "window.a", "window.b")
+        .select("doc_id", "version", "line", "window.a", "window.b")
     )
 
 
 def repeated_windows(documents: DataFrame) -> DataFrame:
-    """First lines of the windows that repeat an earlier one: rows (doc_id, starts), in order."""
+    """First lines of the windows that repeat an earlier one: rows (doc_id, version, starts), in order."""
     windows = line_windows(documents)
     # The count and the first place of each window are sums and minima, so hot windows shrink before
     # they are shuffled; the join then splits whatever large partitions remain.
-    first = windows.groupBy("a", "b").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("first")).where("n > 1")
-    later = windows.join(first, ["a", "b"]).where(F.struct("doc_id", "line") > F.col("first"))
-    return later.groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("starts"))
+    first = windows.groupBy("a", "b").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "version", "line")).alias("first")).where("n > 1")
+    later = windows.join(first, ["a", "b"]).where(F.struct("doc_id", "version", "line") > F.col("first"))
+    return later.groupBy("doc_id", "version").agg(F.array_sort(F.collect_set("line")).alias("starts"))
 
 
-def drop_repeated_lines(documents: DataFrame) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, count_column: str = "lines_removed") -> DataFrame:
     """``documents`` (doc_id, text, ...) without the lines that repeat an earlier passage.
 
-    All rows and columns stay; ``text`` changes, and the new column ``lines_removed`` counts the lines
-    taken out. Null texts stay as they are. A text of one or two lines goes if an earlier text is the
-    same. A text whose lines all went becomes empty. Rows need distinct doc_ids.
+    All rows and columns stay; ``text`` changes, and the new column ``count_column`` counts the lines
+    taken out. A column of that name in ``documents`` is replaced. Null texts stay as they are. A text of
+    one or two lines goes if an earlier text is the same. A text whose lines all went becomes empty.
+    Different texts under one doc_id are judged one by one, and equal rows are kept or cut alike. Texts
+    without a doc_id come before all others.
     """
 
     def flags(start: Column, at: Column) -> Column:
@@ -83,15 +86,18 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
         return F.concat(gap, F.array_repeat(F.lit(True), start + WINDOW_LINES - F.greatest(start, done)))
 
     repeats = repeated_windows(documents.select("doc_id", "text")).select(
-        F.col("doc_id").alias("_repeats_of"), F.flatten(F.transform("starts", flags)).alias("_covered")
-    )
-    kept = F.zip_with(_lines("text"), "_covered", lambda line, covered: F.when(~F.coalesce(covered, F.lit(False)), line))
-    text = F.when(F.col("_covered").isNull(), F.col("text")).otherwise(F.array_join(F.filter(kept, lambda line: line.isNotNull()), "\n"))
-    removed = F.least(F.size(F.filter("_covered", lambda covered: covered)), F.size(_lines("text")))
-    return documents.join(repeats, documents["doc_id"] == F.col("_repeats_of"), "left").select(
-        *(text.alias("text") if c == "text" else documents[c] for c in documents.columns),
-        F.when(F.col("_covered").isNull(), 0).otherwise(removed).alias("lines_removed"),
+        "doc_id", "version", F.flatten(F.transform("starts", flags)).alias("covered")
     )
+    # The columns of documents stay apart from all others, whatever their names.
+    whole = documents.select(F.struct("*").alias("document"), F.xxhash64("text").alias("version"))
+    same = F.col("document.doc_id").eqNullSafe(repeats["doc_id"]) & (whole["version"] == repeats["version"])
+    old, covered = F.col("document.text"), F.col("covered")
+    kept = F.zip_with(_lines(old), covered, lambda line, gone: F.when(~F.coalesce(gone, F.lit(False)), line))
+    text = F.when(covered.isNull(), old).otherwise(F.array_join(F.filter(kept, lambda line: line.isNotNull()), "\n"))
+    removed = F.when(covered.isNull(), 0).otherwise(F.least(F.size(F.filter(covered, lambda gone: gone)), F.size(_lines(old))))
+    names = [c for c in documents.columns if c.lower() != count_column.lower()]
+    columns = [text.alias(c) if c.lower() == "text" else F.col("document").getField(c).alias(c) for c in names]
+    return whole.join(repeats, same, "left").select(*columns, removed.alias(count_column))
 
 
 def drop_repeated_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
