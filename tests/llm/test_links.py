@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from windvane.llm import linkage
 from windvane.llm.embedding_links import embedding_links
-from windvane.llm.near_duplicates import near_duplicates
+from windvane.llm.near_duplicates import DEPTHS, near_duplicates
 
 
 def components(items, links):
@@ -46,7 +46,8 @@ def edited_copies(draw):
     return [(k, t) for k, t in enumerate(texts)]
 
 
-def test_near_duplicates_equal_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("depths", [DEPTHS, (12, 6, 3)])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, depths):
     monkeypatch.setattr(linkage, "BLOCK_ITEMS", 7)  # groups are cut into many blocks
     rows = edited_copies(random.Random(1))
     sets = {}
@@ -55,7 +56,7 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
         sets[k] = {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
     links = [(a, b) for a in sets for b in sets if a < b and sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
     documents = spark.createDataFrame([(k, t, "x", 0) for k, t in rows], "doc_id bigint, text string, item string, key int")
-    found = {r.doc_id: (r.n_links, r.class_id) for r in near_duplicates(documents).collect()}
+    found = {r.doc_id: (r.n_links, r.class_id) for r in near_duplicates(documents, depths=depths).collect()}
     assert found == expected(sets, links)
 
 

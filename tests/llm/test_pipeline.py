@@ -41,3 +41,21 @@ def test_mix_takes_each_row_by_itself(spark):
         assert abs(group.taken.sum() - group.target.iloc[0]) <= 0.01 * group.target.iloc[0]
     numbered = dict(zip(want.doc_id, want.times))
     assert all(found[t] == numbered[k] * (1 + (k < 20)) for k, t, _ in rows[:300])
+
+
+def test_columns_named_like_those_of_the_stages(spark):
+    draw = random.Random(3)
+    passage = "\n".join(words(draw, 8) for _ in range(4))
+    rows = [(k, f"{words(draw, 30)}\n{passage}\n{words(draw, 30)}", "xx", "s", 1, *[k] * 7) for k in range(6)]
+    rows += [(0, "another text under the same number", "xx", "s", 34, *[0] * 7), (None, None, None, None, None, *[6] * 7)]
+    names = ["lines_removed", "covered", "version", "document", "row_key", "count", "starts"]
+    docs = spark.createDataFrame(rows, COLUMNS + "".join(f", {n} int" for n in names))
+    for stage in (corpus_pipeline.drop_repeated_passages, corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix_sources):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        kept = kept.distinct().collect()
+        taken = len(rows) - (stage is corpus_pipeline.mix_sources)  # a mix takes no empty text
+        assert len(kept) == taken and all(tuple(r)[5:] == (tuple(r)[5],) * 7 for r in kept)
+        assert all((r.doc_id or 0) == r.row_key or r.doc_id is None for r in kept)
+    cut = {(r.doc_id, r.row_key): r.text for r in corpus_pipeline.drop_repeated_passages(spark, docs, "").collect() if r.text and "\n" in r.text}
+    assert [passage in text for _, text in sorted(cut.items())] == [True] + [False] * 5

@@ -11,7 +11,7 @@ only, which each task works out from the keys that travel with the items.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -51,22 +51,30 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def candidate_blocks(keys: DataFrame) -> DataFrame:
-    """Tasks that together compare every two items which share a key.
+def candidate_groups(keys: DataFrame) -> DataFrame:
+    """Groups of several items that share a key: rows (n, members, key, blocks).
 
-    ``keys`` has a row (item, key, bytes) for each key of each item. The result has the rows
-    (item, key, own, left, right): the item belongs to block ``own`` of its key's group, and takes
-    part in the comparison of blocks ``left`` and ``right``. Of keys shared by the same items only
-    the smallest stays.
+    ``keys`` has a row (item, key, bytes) for each key of each item. ``n`` and ``members`` are the same for
+    groups of the same items. Of these only the one with the smallest key stays.
     """
-    groups = (
+    return (
         keys.groupBy("key")
         .agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"), F.sum(F.xxhash64("item").cast("decimal(38,0)")).alias("members"))
         .where("n > 1")
         .groupBy("n", "members")
         .agg(F.min_by(F.struct("key", "bytes"), "key").alias("group"))
-        .select("group.key", F.ceil(F.greatest(F.col("n") / BLOCK_ITEMS, F.col("group.bytes") / BLOCK_BYTES)).cast("int").alias("blocks"))
+        .select("n", "members", "group.key", F.ceil(F.greatest(F.col("n") / BLOCK_ITEMS, F.col("group.bytes") / BLOCK_BYTES)).cast("int").alias("blocks"))
     )
+
+
+def candidate_blocks(keys: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Tasks that together compare every two items which share a key.
+
+    ``keys`` is that of :func:`candidate_groups`, and ``groups`` holds those of its groups that are to be
+    compared, by default all. The result has the rows (item, key, own, left, right): the item belongs to
+    block ``own`` of its key's group, and takes part in the comparison of blocks ``left`` and ``right``.
+    """
+    groups = (candidate_groups(keys) if groups is None else groups).select("key", "blocks")
     own = F.pmod(F.xxhash64("item", "key"), F.col("blocks")).cast("int")
     return (
         keys.join(groups, "key")
@@ -75,11 +83,11 @@ def candidate_blocks(keys: DataFrame) -> DataFrame:
     )
 
 
-_LINKS = "item bigint, links bigint, root bigint, texts bigint, expected double"
+_LINKS = "item bigint, links bigint, root bigint, texts bigint, expected array<double>"
 _TASK = ["key", "left", "right"]
 
 
-def _compare(task: tuple, rows: dict[str, np.ndarray], similarity, threshold: float, found_chance) -> dict[str, np.ndarray] | None:
+def _compare(task: tuple, rows: dict[str, np.ndarray], similarity, threshold: float, chances) -> dict[str, np.ndarray] | None:
     """The links of one task; None if it has none."""
     key, left, right = task
     a, b = np.flatnonzero(rows["own"] == left), np.flatnonzero(rows["own"] == right)
@@ -95,14 +103,14 @@ def _compare(task: tuple, rows: dict[str, np.ndarray], similarity, threshold: fl
             linked &= overlaps(*([v if below is None else v[v < below] for v in side] for side in sides)) == 0
     if not linked.any():
         return None
-    weight = np.where(linked, 1 / found_chance(np.minimum(likeness, 1)) if found_chance else 1.0, 0.0)
+    weights = [np.where(linked, 1 / chance(np.minimum(likeness, 1)), 0.0) for chance in chances]
     if left == right:
         at, ties = a, linked
     else:
         at, n = np.concatenate([a, b]), len(a)
         ties = np.zeros((len(at), len(at)), bool)
         ties[:n, n:], ties[n:, :n] = linked, linked.T
-        weight = np.concatenate([weight.sum(axis=1), weight.sum(axis=0)])[:, None]
+        weights = [np.concatenate([w.sum(axis=1), w.sum(axis=0)])[:, None] for w in weights]
     items = rows["item"][at]
     root = items
     while True:  # each item takes the smallest root among its neighbours until nothing changes
@@ -111,7 +119,7 @@ def _compare(task: tuple, rows: dict[str, np.ndarray], similarity, threshold: fl
             break
         root = least
     some = ties.any(axis=1)
-    out = {"item": items, "links": ties @ rows["copies"][at], "root": root, "texts": ties.sum(axis=1), "expected": weight.sum(axis=1)}
+    out = {"item": items, "links": ties @ rows["copies"][at], "root": root, "texts": ties.sum(axis=1), "expected": np.array([w.sum(axis=1) for w in weights]).reshape(-1, len(at)).T}
     return {k: v[some] for k, v in out.items()}
 
 
@@ -119,7 +127,7 @@ def count_links(
     members: DataFrame,
     similarity: Callable[[np.ndarray, np.ndarray], np.ndarray],
     threshold: float,
-    found_chance: Callable[[np.ndarray], np.ndarray] | None = None,
+    chances: Sequence[Callable[[np.ndarray], np.ndarray]] = (),
 ) -> DataFrame:
     """Links of similarity ``threshold`` or more within the tasks of :func:`candidate_blocks`.
 
@@ -127,8 +135,8 @@ def count_links(
     ``similarity`` compares), keys (sorted int64 array as bytes: all the item's keys) and settled
     (likewise: keys under which pairs were compared before). Returns per task and linked item: links
     (copies of its partners), root (the smallest item that the task's links lead to), texts (number
-    of its partners), expected (number of such partners including those not found, if
-    ``found_chance`` tells the chance of finding a pair of given similarity).
+    of its partners), expected (for each of ``chances``, which tells the chance of finding a pair of given
+    similarity: the number of such partners including those not found).
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,10 +158,11 @@ def count_links(
             found = []
             for start, stop in zip(cuts[:-1], cuts[1:]):
                 task = {c: v[start:stop] for c, v in rows.items()}
-                if links := _compare(tuple(ids[start]), task, similarity, threshold, found_chance):
+                if links := _compare(tuple(ids[start]), task, similarity, threshold, chances):
                     found.append(links)
             if found:
-                yield pa.RecordBatch.from_pydict({c: np.concatenate([f[c] for f in found]) for c in found[0]})
+                out = {c: np.concatenate([f[c] for f in found]) for c in found[0]}
+                yield pa.RecordBatch.from_pydict(out | {"expected": pa.array(out["expected"].tolist(), pa.list_(pa.float64()))})
             del table, rows, found
         release_memory()
 

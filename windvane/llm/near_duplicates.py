@@ -19,14 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windvane.llm.arrays import mix, release_memory, seeds, shingles, slices
-from windvane.llm.linkage import candidate_blocks, connected_components, count_links, overlaps
+from windvane.llm.linkage import candidate_blocks, candidate_groups, connected_components, count_links, overlaps
 from windvane.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 TREES = 24
 #: Prefix lengths of the trees, from the first one tried to the last.
-DEPTHS = (5, 4, 3)
+DEPTHS = (7, 5, 4, 3)
 TARGET_RECALL = 0.9999
 
 
@@ -143,22 +143,30 @@ def near_duplicates(
         .checkpoint()
     )
     source = documents.select(F.col("doc_id").cast("bigint").alias("item"), "text")
-    found = None
+    found = compared = None
     for step, depth in enumerate(depths):
         nodes = _node_keys(trees, deepest, depth)
         settled = _node_keys(trees, deepest, depths[step - 1])("signature") if step else F.lit(b"")
         items = texts.select("item", "copies", "n_shingles", nodes("signature").alias("keys"), settled.alias("settled"))
         keys = items.select("item", F.explode(_numbers("keys")).alias("key"), (F.col("n_shingles") * 8).alias("bytes"))
-        tasks = candidate_blocks(keys).groupBy("item").agg(F.collect_list(F.struct("key", "own", "left", "right")).alias("tasks"))
+        groups = candidate_groups(keys)
+        if compared is not None:  # groups of the same items as before hold no new pair
+            groups = groups.join(compared, ["n", "members"], "left_anti")
+        groups = groups.checkpoint()
+        compared = groups.select("n", "members") if compared is None else compared.union(groups.select("n", "members"))
+        tasks = candidate_blocks(keys, groups).groupBy("item").agg(F.collect_list(F.struct("key", "own", "left", "right")).alias("tasks"))
         members = (
             tasks.join(items.drop("n_shingles"), "item")
             .join(source, "item")
             .select("item", "copies", "keys", "settled", _shingle_sets(width)("text").alias("payload"), "tasks")
             .select("item", "copies", "keys", "settled", "payload", F.inline("tasks"))
         )
-        links = count_links(members, jaccard, threshold, _chance(trees, depth)).checkpoint()
+        # All links count by their chance at the present depth, those of longer prefixes included.
+        links = count_links(members, jaccard, threshold, [_chance(trees, d) for d in depths[step:]]).checkpoint()
+        links = links.withColumn("step", F.lit(step))
         found = links if found is None else found.union(links)
-        seen, expected = found.agg(F.coalesce(F.sum("texts"), F.lit(0)), F.coalesce(F.sum("expected"), F.lit(0.0))).first()
+        weight = F.get("expected", F.lit(step) - F.col("step"))
+        seen, expected = found.agg(F.coalesce(F.sum("texts"), F.lit(0)), F.coalesce(F.sum(weight), F.lit(0.0))).first()
         if seen >= target_recall * expected:
             break
     classes = connected_components(found.select(F.col("item").alias("a"), F.col("root").alias("b")))
