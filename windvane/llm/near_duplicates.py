@@ -28,6 +28,8 @@ TREES = 24
 #: Prefix lengths of the trees, from the first one tried to the last.
 DEPTHS = (7, 5, 4, 3)
 TARGET_RECALL = 0.9999
+#: Documents with candidates that are looked up in a broadcast list; beyond that, by a shuffle.
+BROADCAST_ITEMS = 2_000_000
 
 
 def _signatures(width: int, trees: int, depth: int):
@@ -154,10 +156,13 @@ def near_duplicates(
             groups = groups.join(compared, ["n", "members"], "left_anti")
         groups = groups.checkpoint()
         compared = groups.select("n", "members") if compared is None else compared.union(groups.select("n", "members"))
-        tasks = candidate_blocks(keys, groups).groupBy("item").agg(F.collect_list(F.struct("key", "own", "left", "right")).alias("tasks"))
+        tasks = candidate_blocks(keys, groups).groupBy("item").agg(F.collect_list(F.struct("key", "own", "left", "right")).alias("tasks")).checkpoint()
+        # Only texts with candidates travel, as long as the list of these fits every executor.
+        several = tasks.select("item")
+        texts_of = source.join(F.broadcast(several), "item", "left_semi") if several.count() <= BROADCAST_ITEMS else source
         members = (
             tasks.join(items.drop("n_shingles"), "item")
-            .join(source, "item")
+            .join(texts_of, "item")
             .select("item", "copies", "keys", "settled", _shingle_sets(width)("text").alias("payload"), "tasks")
             .select("item", "copies", "keys", "settled", "payload", F.inline("tasks"))
         )
