@@ -20,18 +20,19 @@ PERIOD_SECONDS = 3 * 3600
 _DAY_PERIODS = 24 * 3600 // PERIOD_SECONDS
 
 
+def usual_value(observations: DataFrame, name: str) -> Column:
+    """Aggregate: the most frequent value of a column; ties go to the smallest, and NaN is no value."""
+    number = observations.schema[name].dataType.simpleString() in ("double", "float")
+    value = F.when(~F.isnan(name), F.col(name)) if number else F.col(name)
+    return F.mode(value, deterministic=True).alias(name)
+
+
 def station_directory(observations: DataFrame) -> DataFrame:
     """One row per station with its most frequent details, each column by itself; ties go to the smallest.
 
     NULL and NaN are no values. ``n_respelled`` counts the rows whose department name differs from the
     one chosen. ``first_time``, ``last_time`` and ``n_times`` describe the distinct times of its rows.
     """
-
-    def usual(name: str) -> Column:
-        number = observations.schema[name].dataType.simpleString() in ("double", "float")
-        value = F.when(~F.isnan(name), F.col(name)) if number else F.col(name)
-        return F.mode(value, deterministic=True).alias(name)
-
     # Rows shrink to one per station and time before the distinct times are counted.
     times = observations.groupBy("station_id", "obs_time").agg(F.lit(1).alias("one")).groupBy("station_id")
     times = times.agg(F.min("obs_time").alias("first_time"), F.max("obs_time").alias("last_time"), F.count("*").alias("n_times"))
@@ -39,14 +40,14 @@ def station_directory(observations: DataFrame) -> DataFrame:
     respelled = spellings.groupBy("station_id").agg((F.sum("count") - F.max("count")).alias("n_respelled"))
     return (
         observations.groupBy("station_id")
-        .agg(*map(usual, STATION_DETAILS))
+        .agg(*(usual_value(observations, name) for name in STATION_DETAILS))
         .join(respelled, "station_id", "left")
         .join(times, "station_id")
         .select("station_id", *STATION_DETAILS, F.coalesce("n_respelled", F.lit(0)).alias("n_respelled"), "first_time", "last_time", "n_times")
     )
 
 
-def _finite(value: str) -> Column:
+def is_finite(value: str) -> Column:
     return F.abs(value) < float("inf")  # also false for NaN, which is above infinity
 
 
@@ -55,7 +56,7 @@ def _cleaned_means(rows: DataFrame, name: str, keys: list[str], value: str) -> D
 
     Names are cleaned after a first aggregation, so each spelling is cleaned once per group, not per row.
     """
-    partial = rows.where(_finite(value)).groupBy(F.col(name).alias("dep"), *keys).agg(F.count("*").alias("n"), F.sum(value).alias("total"))
+    partial = rows.where(is_finite(value)).groupBy(F.col(name).alias("dep"), *keys).agg(F.count("*").alias("n"), F.sum(value).alias("total"))
     merged = partial.withColumn("dep", clean_key(F.col("dep"))).where("dep != ''").groupBy("dep", *keys)
     return merged.agg(F.sum("n").alias("n"), F.sum("total").alias("total")).select("dep", *keys, "n", (F.col("total") / F.col("n")).alias("mean"))
 
@@ -97,7 +98,7 @@ def feed_against_normals_query(spark: SparkSession, tables_dir: str) -> DataFram
     return feed_against_normals(read_table(spark, tables_dir, MESSAGES), read_table(spark, tables_dir, OBSERVATIONS))
 
 
-def _usual_sql(name: str) -> str:
+def usual_sql(name: str) -> str:
     value = f"CASE WHEN NOT isnan({name}) THEN {name} END" if name in ("latitude", "longitude") else name
     return f"""
 {name}_usual AS (
@@ -108,7 +109,7 @@ def _usual_sql(name: str) -> str:
 
 # Equivalent SQL (DuckDB dialect) over the stored table.
 STATION_DIRECTORY_SQL = f"""
-WITH {",".join(map(_usual_sql, STATION_DETAILS))}
+WITH {",".join(map(usual_sql, STATION_DETAILS))}
 SELECT o.station_id, {", ".join(f"any_value(u{k}.{name}) AS {name}" for k, name in enumerate(STATION_DETAILS))},
        count(*) FILTER (o.department_name != u2.department_name) AS n_respelled,
        timezone('UTC', min(obs_time)) AS first_time, timezone('UTC', max(obs_time)) AS last_time, count(DISTINCT obs_time) AS n_times
