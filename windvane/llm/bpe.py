@@ -14,6 +14,7 @@ import hashlib
 import heapq
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Iterator
 
@@ -29,10 +30,33 @@ VOCABULARY = "word_bpe_49k.json"
 #: Encoded words that a task keeps at most.
 KEPT_WORDS = 240_000
 
+#: Letters and numbers that Unicode added after version 16. The tokenizer takes them for symbols.
+LATER_LETTERS = """
+558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+#: Capitals of Unicode 16 and 17, first to last, with the small letter of the first. Python may not know them yet.
+LATER_CAPITALS = """
+1C89-1C89:1C8A A7CB-A7CB:264 A7CC-A7CC:A7CD A7CE-A7CE:A7CF A7D2-A7D2:A7D3 A7D4-A7D4:A7D5 A7DA-A7DA:A7DB A7DC-A7DC:19B
+10D50-10D65:10D70 16EA0-16EB8:16EBB
+"""
+
 _ID_BITS = 32
 _POSITION = (1 << _ID_BITS) - 1
 _NONE = 1 << _ID_BITS
 
+
+def _small_letters() -> dict[int, int]:
+    out = {}
+    for entry in LATER_CAPITALS.split():
+        first, last, small = (int(x, 16) for x in entry.replace(":", "-").split("-"))
+        out |= {c: c - first + small for c in range(first, last + 1)}
+    return out
+
+
 def _byte_letters() -> dict[int, str]:
     """Byte-level vocabularies write printable bytes as themselves and others from U+0100 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -58,6 +82,14 @@ class WordBpe:
         self._inner, self._last = ([self._ids[c + e] for _, c in sorted(_byte_letters().items())] for e in ("", self._end))
         steps = spec["pre_tokenizer"]["pretokenizers"]
         self._words = regex.compile(next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split"))
+        later = "".join("-".join(chr(int(x, 16)) for x in r.split("-")) for r in LATER_LETTERS.split())
+        self._small = _small_letters()
+        self._later = re.compile(f"[{later}{''.join(map(chr, self._small))}]")
+        # Most texts have no letter from the first of these on, which is quick to see.
+        self._beyond = re.compile(f"[{later[0]}-\U0010FFFF]")
+        # The same words, with letters and numbers of later versions as symbols.
+        known = regex.sub(r"\\p\{[LN]\}", lambda m: f"[{m[0]}--[{later}]]", self._words.pattern)
+        self._words_known = regex.compile(known, regex.V1)
         self._marks = regex.compile("(" + "|".join(map(regex.escape, self._special)) + ")") if self._special else None
         self._known: dict[str, tuple[int, str, str]] = {}
         self._older: dict[str, tuple[int, str, str]] = {}
@@ -119,7 +151,10 @@ class WordBpe:
                 continue
             # Letters are lowered one by one: a final capital sigma gets no special form.
             part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            out += [self._known.get(word) or self._encoded(word) for word in self._words.findall(part)]
+            words = self._words
+            if self._beyond.search(part) and self._later.search(part):
+                part, words = part.translate(self._small), self._words_known
+            out += [self._known.get(word) or self._encoded(word) for word in words.findall(part)]
         return out
 
     def encode(self, text: str) -> list[int]:
