@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from windvane.llm import linkage
-from windvane.llm.embedding_links import embedding_links
+from windvane.llm.embedding_links import bucket_keys, embedding_links, table_layout
 from windvane.llm.near_duplicates import DEPTHS, near_duplicates
 
 
@@ -90,6 +90,18 @@ def test_embedding_links_equal_brute_force(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found)
 
 
+@pytest.mark.parametrize("n", [100, 5_000, 2_000_000])
+def test_tables_find_pairs_at_the_threshold_whatever_the_number_of_vectors(n):
+    draw = np.random.default_rng(8)
+    a, b = np.linalg.qr(draw.normal(size=(3000, 48, 2)))[0].transpose(2, 0, 1)
+    left, right = (bucket_keys(x, *table_layout(n, 48)) for x in (a, 0.98 * a + np.sqrt(1 - 0.98**2) * b))
+    found = (left[:, :, None] == right[:, None]).any(axis=(1, 2))
+    assert found.mean() > 0.999
+    # Unlike vectors rarely meet: about one of n in each bucket entered.
+    strangers = (left[:, :, None] == np.roll(left, 1, axis=0)[:, None]).sum(axis=(1, 2)).mean()
+    assert strangers * n < 8 * left.shape[1]
+
+
 @pytest.mark.parametrize("edges", [[], [(1, 1)], [(k, k + 1) for k in range(40)], [(0, k) for k in range(1, 30)] + [(50, 51), (51, 52)]])
 def test_components(spark, edges):
     found = linkage.connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))

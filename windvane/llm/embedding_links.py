@@ -2,13 +2,18 @@
 
 A rotation multiplies a vector by random signs and a Hadamard matrix, three times over. The vertex
 of the cross-polytope nearest to the rotated vector, that is the coordinate of largest magnitude
-with its sign, is its hash. Three such hashes name a bucket of a table. Besides its own bucket a
+with its sign, is its hash. A few such hashes name a bucket of a table. Besides its own bucket a
 vector also enters those that it misses by the least margin (multiprobe), so a few tables reach a
 high recall. Vectors in a common bucket are compared by their exact cosine in double precision.
+
+The more vectors there are, the more hashes name a bucket, so buckets don't fill up with unlike vectors
+and the work per vector stays level. Longer names are missed more often, which more tables make up for.
 """
 
 from __future__ import annotations
 
+import functools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,12 +26,16 @@ from windvane.llm.linkage import candidate_blocks, connected_components, count_l
 from windvane.sources.tables import read_table
 
 THRESHOLD = 0.98
-TABLES = 10
+#: Chance that no table finds a pair just at the threshold.
+MISSED = 1e-6
 #: Buckets beside its own that a vector enters in each table.
 PROBES = 3
 
-_HASHES = 3
+#: Names of more hashes would be missed too often.
+_MOST_HASHES = 6
 _BATCH = 2048
+#: Made-up pairs by which the chance of a common bucket is measured.
+_TRIALS = 2000
 
 
 def _rotated(x: np.ndarray, stream: int) -> np.ndarray:
@@ -43,25 +52,56 @@ def _rotated(x: np.ndarray, stream: int) -> np.ndarray:
     return x
 
 
-def bucket_keys(vectors: np.ndarray, tables: int = TABLES, probes: int = PROBES) -> np.ndarray:
+def _size(width: int) -> int:
+    return 1 << max(1, (width - 1).bit_length())
+
+
+def _largest(x: np.ndarray, count: int) -> np.ndarray:
+    """Columns of the ``count`` largest magnitudes of each row, largest first."""
+    left, rows, found = np.abs(x), np.arange(len(x)), []
+    for _ in range(min(count, x.shape[1])):
+        found.append(left.argmax(axis=1))
+        left[rows, found[-1]] = -1
+    return np.stack(found, axis=1)
+
+
+@functools.lru_cache
+def table_layout(n: int, width: int, threshold: float = THRESHOLD, probes: int = PROBES, missed: float = MISSED) -> tuple[int, int]:
+    """Hashes per bucket and number of tables for ``n`` comparable vectors.
+
+    A bucket holds about one of ``n`` evenly spread vectors, probes included. The chance that a table finds a
+    pair at the threshold is measured on made-up pairs.
+    """
+    size = _size(width)
+    hashes = min(_MOST_HASHES, max(1, math.ceil(math.log(max(1, n) * (1 + probes) ** 2, 2 * size))))
+    draw = np.random.default_rng(1)
+    a, b = _unit(draw.normal(size=(_TRIALS, size))), draw.normal(size=(_TRIALS, size))
+    b = _unit(b - (a * b).sum(axis=1, keepdims=True) * a)
+    b = threshold * a + math.sqrt(1 - threshold**2) * b
+    left, right = (bucket_keys(x, hashes, 1, probes) for x in (a, b))
+    chance = (left[:, :, None] == right[:, None]).any(axis=(1, 2)).mean()
+    return hashes, math.ceil(math.log(missed) / math.log(1 - np.clip(chance, 0.001, 0.999)))
+
+
+def bucket_keys(vectors: np.ndarray, hashes: int, tables: int, probes: int = PROBES) -> np.ndarray:
     """Buckets of unit vectors (rows): ``tables * (1 + probes)`` numbers each, own bucket first."""
     n, width = vectors.shape
-    size = 1 << max(1, (width - 1).bit_length())
+    size = _size(width)
     padded = np.zeros((n, size))
     padded[:, :width] = vectors
     rows = np.arange(n)
     keys = []
     for table in range(tables):
         ranked, losses = [], []
-        for k in range(_HASHES):
-            x = _rotated(padded, table * _HASHES + k)
-            near = np.argsort(-np.abs(x), axis=1, kind="stable")[:, : probes + 1]
+        for k in range(hashes):
+            x = _rotated(padded, table * hashes + k)
+            near = _largest(x, probes + 1)
             reach = np.take_along_axis(x, near, axis=1)
             ranked.append(near * 2 + (reach > 0))
             losses.append(np.abs(reach[:, :1]) - np.abs(reach))
         # The other buckets differ in one of the hashes; the smallest losses come first.
         depth = ranked[0].shape[1]
-        options = [(k, rank) for k in range(_HASHES) for rank in range(1, depth)]
+        options = [(k, rank) for k in range(hashes) for rank in range(1, depth)]
         cost = np.stack([losses[k][:, rank] for k, rank in options], axis=1)
         chosen = np.argsort(cost, axis=1, kind="stable")[:, :probes]
         own = [r[:, 0] for r in ranked]
@@ -78,7 +118,7 @@ def bucket_keys(vectors: np.ndarray, tables: int = TABLES, probes: int = PROBES)
     return np.stack(keys, axis=1)
 
 
-def _keys(tables: int, probes: int):
+def _keys(n: int, threshold: float, probes: int):
     """A UDF: sorted bucket numbers of each vector within the vectors of its label and length."""
 
     @F.pandas_udf("array<bigint>")
@@ -88,9 +128,10 @@ def _keys(tables: int, probes: int):
             lengths = vectors.map(len).to_numpy()
             for length in np.unique(lengths):
                 same = np.flatnonzero(lengths == length)
+                layout = table_layout(n, int(length), threshold, probes)
                 for at in (same[k : k + _BATCH] for k in range(0, len(same), _BATCH)):
                     scope = mix(labels.to_numpy()[at].astype(np.int64).view(np.uint64) ^ np.uint64(int(length) << 40))
-                    buckets = mix(bucket_keys(_unit(np.stack(vectors.to_numpy()[at])), tables, probes) ^ scope[:, None])
+                    buckets = mix(bucket_keys(_unit(np.stack(vectors.to_numpy()[at])), *layout, probes) ^ scope[:, None])
                     for row, values in zip(at, buckets.view(np.int64)):
                         out[row] = np.unique(values)
             yield pd.Series(out)
@@ -117,7 +158,7 @@ def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def embedding_links(
-    embeddings: DataFrame, *, threshold: float = THRESHOLD, tables: int = TABLES, probes: int = PROBES
+    embeddings: DataFrame, *, threshold: float = THRESHOLD, probes: int = PROBES
 ) -> DataFrame:
     """One row per vector of ``embeddings`` (vec_id, embedding, label) with its links.
 
@@ -133,12 +174,13 @@ def embedding_links(
     rows = embeddings.select(
         F.col("vec_id").cast("bigint").alias("item"), F.when(sound, F.col("label").cast("bigint")).alias("label"), F.when(sound, vector).alias("vector")
     )
+    comparable = embeddings.where("label IS NOT NULL").groupBy("label").count().agg(F.max("count")).first()[0] or 0
     # Equal vectors go on as one item: the one with the smallest vec_id.
     texts = (
         rows.where("vector IS NOT NULL")
         .groupBy("label", "vector")
         .agg(F.min("item").alias("item"), F.count("*").alias("copies"))
-        .withColumn("keys", _keys(tables, probes)("vector", "label"))
+        .withColumn("keys", _keys(comparable, threshold, probes)("vector", "label"))
         .checkpoint()
     )
     keys = texts.select("item", F.explode("keys").alias("key"), (F.size("vector") * 8).alias("bytes"))
