@@ -258,3 +258,17 @@ def test_copy_storm_collapses_in_append_mode(spark):
     result = read_result_csv(spark, f"{folder}/out/batch-*", STATS)
     assert result.where("dep = 'A'").count() == 5
     assert {r.temp_avg for r in result.where("dep = 'A' AND second(window_end) = 2").collect()} == {2.5}
+
+
+def _state_entries(query):
+    """Entries that each stateful step of a finished stream holds, the fewest first."""
+    _run(query)
+    return sorted(step["numRowsTotal"] for step in query.lastProgress["stateOperators"])
+
+
+def test_statistics_hold_one_state_entry_per_record(spark):
+    folder = tempfile.mkdtemp()
+    # Made-up messages of one department within two seconds, each delivered twice: they share five windows.
+    spark.createDataFrame([_message(k, k % 2, '"A,1.0"') for k in range(40)] * 2, MESSAGE_SCHEMA).write.parquet(f"{folder}/in")
+    stats = sliding_stats_stream(file_stream(spark, f"{folder}/in", MESSAGE_SCHEMA))
+    assert _state_entries(start_sliding_stats(stats, f"{folder}/out", f"{folder}/checkpoint", available_now=True)) == [5, 40]
