@@ -272,3 +272,11 @@ def test_statistics_hold_one_state_entry_per_record(spark):
     spark.createDataFrame([_message(k, k % 2, '"A,1.0"') for k in range(40)] * 2, MESSAGE_SCHEMA).write.parquet(f"{folder}/in")
     stats = sliding_stats_stream(file_stream(spark, f"{folder}/in", MESSAGE_SCHEMA))
     assert _state_entries(start_sliding_stats(stats, f"{folder}/out", f"{folder}/checkpoint", available_now=True)) == [5, 40]
+
+
+def test_readings_join_their_run_as_they_arrive(spark):
+    folder = tempfile.mkdtemp()
+    # Made-up messages of one department, each delivered twice: one run, which is still open.
+    spark.createDataFrame([_message(k, k, '"A,1.0"') for k in range(20)] * 2, MESSAGE_SCHEMA).write.parquet(f"{folder}/in")
+    runs = feed_runs_stream(file_stream(spark, f"{folder}/in", MESSAGE_SCHEMA))
+    assert _state_entries(start_feed_runs(runs, f"{folder}/out", f"{folder}/checkpoint", available_now=True)) == [1, 20]

@@ -6,8 +6,8 @@ reading takes its place in them and may join two runs. A run is emitted once, wh
 record time minus the allowance) has passed its end by more than the gap, so that nothing can join it
 any more.
 
-Copies of a record are grouped away first. That is an aggregation whose partial step runs before the
-shuffle, so copies collapse inside each task.
+Copies of a record are dropped first, by one state entry per record until the watermark passes it. Readings
+join their runs as they arrive.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def feed_runs_stream(messages: DataFrame, topics: str | Iterable[str] = ("meteo"
     count, since their feeder is alive; malformed records don't.
     """
     readings = well_formed(decoded_stream(messages, topics)).select(*RECORD_KEY, "ts", "dep", "missing")
-    records = readings.withWatermark("ts", allowance).groupBy("ts", *RECORD_KEY, "dep", "missing").agg(F.count("*").alias("copies"))
+    records = readings.withWatermark("ts", allowance).dropDuplicates([*RECORD_KEY, "ts"])
     runs = records.groupBy(F.session_window("ts", gap), "dep").agg(
         F.min("ts").alias("run_start"),
         F.max("ts").alias("run_end"),
