@@ -280,3 +280,10 @@ def test_readings_join_their_run_as_they_arrive(spark):
     spark.createDataFrame([_message(k, k, '"A,1.0"') for k in range(20)] * 2, MESSAGE_SCHEMA).write.parquet(f"{folder}/in")
     runs = feed_runs_stream(file_stream(spark, f"{folder}/in", MESSAGE_SCHEMA))
     assert _state_entries(start_feed_runs(runs, f"{folder}/out", f"{folder}/checkpoint", available_now=True)) == [1, 20]
+
+
+def test_decoded_records_carry_their_payload_once(spark):
+    rows = spark.createDataFrame([_message(0, 0, '"A,1.0"')] * 2, MESSAGE_SCHEMA)
+    decoded = ingest.decoded_records(rows, "meteo")
+    assert [name for name, kind in decoded.dtypes if kind == "binary"] == ["raw_value"]
+    assert [bytes(r.raw_value) for r in decoded.collect()] == [b'"A,1.0"']

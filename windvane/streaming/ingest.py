@@ -33,9 +33,9 @@ _TYPES = {"topic": "string", "partition": "int", "offset": "bigint", "ts": "time
 def decoded_records(messages: DataFrame, topics: str | Iterable[str]) -> DataFrame:
     """Records of the listed topics, decoded, one row per (topic, partition, offset)."""
     records = messages.where(F.col("topic").isin(topic_list(topics))).select(
-        *RECORD_KEY, F.col("timestamp").alias("ts"), "value", F.col("value").alias("raw_value")
+        *RECORD_KEY, F.col("timestamp").alias("ts"), F.col("value").alias("raw_value")
     )
-    return decode_payload(records, "value").distinct()
+    return decode_payload(records, "raw_value").distinct()
 
 
 def read_stored(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
