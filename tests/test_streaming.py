@@ -131,6 +131,17 @@ def test_quarantine_keeps_malformed_records_however_late(spark):
     assert sorted(r.offset for r in spark.read.parquet(f"{folder}/out").collect()) == [1, 2]
 
 
+def test_quarantine_reads_each_batch_once(spark):
+    folder = tempfile.mkdtemp()
+    # Made-up messages, three of them malformed: no payload, no text and no number.
+    rows = [_message(0, 0, '"A,280.0"'), _message(1, 1, None), _message(2, 2, ""), _message(3, 3, '"A,x"'), _message(3, 3, '"A,x"')]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{folder}/in")
+    query = start_quarantine(file_stream(spark, f"{folder}/in", MESSAGE_SCHEMA), "meteo", f"{folder}/out", f"{folder}/checkpoint", available_now=True)
+    _run(query)
+    assert sum(progress["numInputRows"] for progress in query.recentProgress) == len(rows)
+    assert sorted(r.offset for r in spark.read.parquet(f"{folder}/out").collect()) == [1, 2, 3]
+
+
 def test_stream_word_counts_reset_each_batch(spark):
     folder = tempfile.mkdtemp()
     source, out, checkpoint = f"{folder}/in", f"{folder}/out", f"{folder}/checkpoint"
