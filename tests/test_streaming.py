@@ -190,6 +190,33 @@ def test_ingest_touches_only_the_blocks_of_its_batch(spark, monkeypatch):
     assert found == list(range(33))
 
 
+def test_ingest_compares_only_records_within_the_offsets_of_its_batch(spark, monkeypatch):
+    folder = tempfile.mkdtemp()
+    compared = []
+
+    def batch(*positions):
+        compared.clear()
+        # Made-up messages; the two partitions have reached different offsets.
+        rows = [(None, b'"A,1.0"', "meteo", partition, offset, T0, 0) for partition, offset in positions]
+        ingest.ingest_batch(spark.createDataFrame(rows, MESSAGE_SCHEMA), f"{folder}/readings", f"{folder}/quarantine", "meteo")
+        return sorted(compared)
+
+    frame = type(spark.range(1))
+    join = frame.join
+
+    def watched(left, right, on, how="inner"):
+        if how == "left_anti":
+            compared.extend((r.partition, r.offset) for r in right.collect())
+        return join(left, right, on, how)
+
+    monkeypatch.setattr(frame, "join", watched)
+    assert batch((0, 0), (0, 1), (1, 50), (1, 51)) == []
+    assert batch((0, 2), (0, 50), (1, 52), (1, 53)) == []
+    assert batch((0, 2), (0, 3), (1, 54)) == [(0, 2)]
+    found = sorted((r.partition, r.offset) for r in read_readings(spark, f"{folder}/readings").collect())
+    assert found == [(0, 0), (0, 1), (0, 2), (0, 3), (0, 50), (1, 50), (1, 51), (1, 52), (1, 53), (1, 54)]
+
+
 def test_stream_feed_export_equals_batch(spark):
     folder = tempfile.mkdtemp()
     source, outbox, checkpoint = f"{folder}/in", f"{folder}/outbox", f"{folder}/checkpoint"

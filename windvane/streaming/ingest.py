@@ -4,8 +4,9 @@ Every micro-batch is decoded; well-formed records are upserted into the readings
 malformed ones into a quarantine table, both keyed by (topic, partition, offset). The upsert is an
 anti-join against the rows already stored. The tables lie in folders by topic, partition and block of
 offsets. A redelivered record lies in the block of its first delivery, so a batch lists and reads only
-the folders of its own blocks, however long the table has grown, and adds one file to each. A batch
-replayed after a restart finds its own rows already stored and adds nothing.
+the folders of its own blocks, however long the table has grown, and adds one file to each. Of these
+folders it compares only records within the batch's own ranges of offsets. A batch replayed after a
+restart finds its own rows already stored and adds nothing.
 """
 
 from __future__ import annotations
@@ -55,15 +56,21 @@ def upsert(rows: DataFrame, path: str, columns: list[str]) -> None:
     """Append the rows of ``rows`` whose record key is not stored at ``path`` yet."""
     spark = rows.sparkSession
     rows = rows.withColumn("block", F.floor(F.col("offset") / BLOCK_OFFSETS))
-    blocks = rows.select(*_FOLDERS).distinct().collect()
+    blocks = rows.groupBy(*_FOLDERS).agg(F.min("offset").alias("first"), F.max("offset").alias("last")).collect()
     if not blocks:
         return
-    folders = ["/".join([path, *(f"{name}={block[name]}" for name in _FOLDERS)]) for block in blocks]
-    folders = [f for f in folders if read_stored(spark, f, ["offset"]) is not None]
+    folders = {"/".join([path, *(f"{name}={block[name]}" for name in _FOLDERS)]): block for block in blocks}
+    folders = {f: block for f, block in folders.items() if read_stored(spark, f, ["offset"]) is not None}
     fresh = rows
     if folders:
-        stored = spark.read.schema("topic STRING, partition INT, offset BIGINT").option("basePath", path).parquet(*folders)
-        fresh = rows.join(stored.select(*RECORD_KEY), RECORD_KEY, "left_anti")
+        # One row per folder listed here. The range over all of them lets the scan skip whole files.
+        ranges = F.broadcast(spark.createDataFrame(list(folders.values()), "topic STRING, partition INT, block BIGINT, first BIGINT, last BIGINT"))
+        first, last = min(block["first"] for block in folders.values()), max(block["last"] for block in folders.values())
+        stored = spark.read.schema("topic STRING, partition INT, block BIGINT, offset BIGINT").option("basePath", path).parquet(*folders)
+        stored = stored.where(F.col("offset").between(first, last)).join(ranges, _FOLDERS).where("offset BETWEEN first AND last")
+        # While records arrive in order, none is stored within the ranges of the batch, and its rows need no join.
+        if not stored.isEmpty():
+            fresh = rows.join(stored.select(*RECORD_KEY), RECORD_KEY, "left_anti")
     # All new rows of a block go to one file, so a block has as many files as batches touched it.
     fresh.select(*columns, "block").repartition(*_FOLDERS).write.mode("append").partitionBy(*_FOLDERS).parquet(path)
 
