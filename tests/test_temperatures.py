@@ -46,6 +46,33 @@ def test_neighbours_all_over_the_globe(spark, tmp_path):
     assert row_differences(found, duckdb_frame(STATION_NEIGHBOUR_CHECK_SQL, str(tmp_path))) == []
 
 
+NEARBY = "station_id BIGINT, obs_time TIMESTAMP, temperature DOUBLE, latitude DOUBLE, longitude DOUBLE, altitude_m INT"
+
+
+def test_search_tries_few_of_many_stations_nearby(spark, monkeypatch):
+    # Made-up stations that share one place and always report.
+    rows = [(k, START + dt.timedelta(hours=hour), 280.0, 48.0, 2.0, 0) for k in range(60) for hour in range(4)]
+    frame, tried = type(spark.range(1)), []
+    join = frame.join
+
+    def watched(left, right, *how):
+        if "km" in right.columns:
+            tried.append(right.groupBy("station_id").count().agg(F.max("count")).first()[0])
+        return join(left, right, *how)
+
+    monkeypatch.setattr(frame, "join", watched)
+    found = station_neighbour_check(spark.createDataFrame(rows, NEARBY))
+    assert found.where("n_neighbours = 5").count() == len(rows)
+    assert len(tried) == 1 and 5 <= tried[0] < 20
+
+
+def test_readings_without_a_time_have_no_neighbours(spark):
+    rows = [(k, time, 280.0, 48.0, 2.0, 0) for k in range(3) for time in (None, None, START)]
+    found = station_neighbour_check(spark.createDataFrame(rows, NEARBY)).collect()
+    assert sorted((r.station_id, r.obs_time is None, r.n_neighbours, r.farthest_km) for r in found if r.obs_time is None) == [(k, True, 0, None) for k in range(3)]
+    assert [r.n_neighbours for r in found if r.obs_time] == [2, 2, 2]
+
+
 @pytest.mark.parametrize("check", [fill_missing_temperatures, station_neighbour_check])
 def test_no_observations(spark, sf001, check):
     assert check(read_table(spark, sf001, OBSERVATIONS).limit(0)).count() == 0

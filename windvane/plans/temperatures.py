station_neighbour_check: compare readings with fewer stations nearby

Symptom: Every reading was paired with all stations within the search radius, and these pairs were shuffled twice, though five neighbours are wanted.
Evidence: Over 650,000 observations 437 MB were shuffled. The slowest stage joined 17.1 million rows, up to 37 pairs for each reading, and passed on 6.4 million.
Fix: Rank the stations near each one and try only about twice as many as it takes to find enough, by the share of stations that reports at a time. Later searches try more of them, for the readings that still lack neighbours. Finished readings carry their results along, so the last join is gone.
Effect: at 1 GB of input CPU 1111 -> 962 s, shuffle 5.51 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 340 -> 440 MB; at 6 GB of input CPU 6446 -> 4044 s, shuffle 52.05 -> 22.80 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 130 -> 31 s, peak JVM execution memory of a task 675 -> 508 MB; with hot keys, at 1 GB of input CPU 1026 -> 974 s, shuffle 5.51 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 340 -> 440 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -73,12 +75,12 @@ def _cell(name: str, level: int) -> Column:
     return F.floor(F.col(name) * 2.0 ** (level - 1))
 
 
-def _near_stations(stations: DataFrame, level: int) -> DataFrame:
-    """Pairs (station_id, other, km) of stations no farther apart than the side of a cube; at level 0, of all.
+def _near_stations(some: DataFrame, stations: DataFrame, level: int) -> DataFrame:
+    """Pairs (station_id, other, km) of ``some`` stations and those no farther away than the side of a cube; at level 0, all.
 
     Two such stations lie in the same cube or in adjacent ones, so only these are compared.
     """
-    here = stations.select("*", *(_cell(c, level).alias(f"cell_{c}") for c in "xyz"))
+    here = some.select("*", *(_cell(c, level).alias(f"cell_{c}") for c in "xyz"))
     around = stations.select(F.col("station_id").alias("other"), F.col("lat").alias("other_lat"), F.col("lon").alias("other_lon"), "x", "y", "z")
     for c in "xyz":
         around = around.withColumn(f"cell_{c}", F.explode(F.sequence(_cell(c, level) - 1, _cell(c, level) + 1)))
@@ -98,7 +100,8 @@ def station_neighbour_check(observations: DataFrame, neighbours: int = NEIGHBOUR
     usual latitude, longitude or altitude are left out. At equal distance the lower station_id comes first.
 
     The search starts within a radius in which a station has about enough others. Readings that find too
-    few there, since stations are sparse or silent at the time, go on with twice the radius.
+    few there, since stations are sparse or silent at the time, go on with twice the radius. Each search tries
+    only the nearest stations within its radius, and later ones try more of them.
     """
     places = observations.groupBy("station_id").agg(*(usual_value(observations, c) for c in ("latitude", "longitude", "altitude_m")))
     lat, lon = F.col("lat"), F.col("lon")
@@ -109,39 +112,46 @@ def station_neighbour_check(observations: DataFrame, neighbours: int = NEIGHBOUR
         .checkpoint()
     )
     means = observations.where(is_finite("temperature")).groupBy("station_id", "obs_time").agg(F.avg("temperature").alias("temp"))
-    readings = means.join(stations, "station_id").select("station_id", "obs_time", (F.col("temp") + LAPSE_RATE * F.col("altitude_m")).alias("temp_sea")).checkpoint()
-    at_time = readings.groupBy("obs_time").agg(F.least(F.count("*") - 1, F.lit(neighbours)).alias("wanted"))
-    waiting = readings.join(at_time, "obs_time").where("wanted > 0").select("station_id", "obs_time", "wanted")
+    # A reading wants as many neighbours as there are, up to the limit; none without a time.
+    reporting = F.count("obs_time").over(Window.partitionBy("obs_time"))
+    readings = (
+        means.join(stations, "station_id")
+        .select("station_id", "obs_time", (F.col("temp") + LAPSE_RATE * F.col("altitude_m")).alias("temp_sea"))
+        .withColumn("wanted", F.least(reporting - 1, F.lit(neighbours)))
+        .checkpoint()
+    )
 
     cubes = [F.approx_count_distinct(F.struct(*(_cell(c, level) for c in "xyz"))) for level in range(_FINEST + 1)]
     n, *occupied = stations.agg(F.count("*"), *cubes).first()
     level = max([0, *(k for k, cells in enumerate(occupied) if n > neighbours * cells)])
 
+    # A search tries about twice the stations that it takes to find enough, given the share that reports at a time.
+    total, times = readings.agg(F.count("*"), F.approx_count_distinct("obs_time")).first()
+    tried = 2 * neighbours * n * times // max(total, 1) + 1
+
     others = readings.select(F.col("station_id").alias("other"), "obs_time", F.col("temp_sea").alias("other_temp"))
+    by_distance = Window.partitionBy("station_id").orderBy("km", "other")
     nearest = Window.partitionBy("station_id", "obs_time").orderBy("km", "other")
-    found = []
-    while level >= 0:
-        near = (
-            waiting.join(_near_stations(stations, level), "station_id")
+    searched = readings.selectExpr("*", "0L AS n_neighbours", "double(NULL) AS neighbour_avg", "double(NULL) AS farthest_km")
+    settled = []
+    while True:
+        settled.append(searched.where("n_neighbours >= wanted").drop("wanted"))
+        waiting = searched.where("n_neighbours < wanted").select(*readings.columns)
+        if waiting.isEmpty():
+            return reduce(DataFrame.union, settled)
+        searching = stations.join(waiting.select("station_id").distinct(), "station_id", "left_semi")
+        near = _near_stations(searching, stations, level).withColumn("place", F.row_number().over(by_distance)).where(F.col("place") <= tried)
+        found = (
+            waiting.select("station_id", "obs_time")
+            .join(near.drop("place"), "station_id")
             .join(others, ["other", "obs_time"])
             .withColumn("rank", F.row_number().over(nearest))
             .where(F.col("rank") <= neighbours)
-            .groupBy("station_id", "obs_time", "wanted")
-            .agg(F.count("*").alias("n"), F.avg("other_temp").alias("neighbour_avg"), F.max("km").alias("farthest_km"))
-            .where("n >= wanted")
-            .checkpoint()
+            .groupBy("station_id", "obs_time")
+            .agg(F.count("*").alias("n_neighbours"), F.avg("other_temp").alias("neighbour_avg"), F.max("km").alias("farthest_km"))
         )
-        found.append(near.drop("wanted"))
-        waiting = waiting.join(near, ["station_id", "obs_time"], "left_anti").checkpoint()
-        if waiting.isEmpty():
-            break
-        level -= 1
-    result = found[0]
-    for more in found[1:]:
-        result = result.union(more)
-    return readings.join(result, ["station_id", "obs_time"], "left").select(
-        "station_id", "obs_time", "temp_sea", F.coalesce("n", F.lit(0)).alias("n_neighbours"), "neighbour_avg", "farthest_km"
-    )
+        searched = waiting.join(found, ["station_id", "obs_time"], "left").fillna(0, "n_neighbours").checkpoint()
+        level, tried = max(level - 1, 0), 4 * tried
 
 
 def fill_missing_temperatures_query(spark: SparkSession, tables_dir: str) -> DataFrame:
